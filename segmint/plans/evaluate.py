@@ -71,9 +71,14 @@ def classification_report(scored: DataFrame, truth: str = "truth", pred: str = "
     base = c.select(p0.alias("p0"), r0.alias("r0"), p1.alias("p1"), r1.alias("r1"),
                     (tn + fp).alias("s0"), (tp + fn).alias("s1"), n.alias("n"),
                     _zero_div(tp + tn, n).alias("acc"))
-    f = lambda p, r: _zero_div(F.lit(2.0) * F.col(p) * F.col(r), F.col(p) + F.col(r))
+
+    def f(p, r):
+        return _zero_div(F.lit(2.0) * F.col(p) * F.col(r), F.col(p) + F.col(r))
+
+    def w(a, b):
+        return _zero_div(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
+
     base = base.withColumn("f0", f("p0", "r0")).withColumn("f1", f("p1", "r1"))
-    w = lambda a, b: _zero_div(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
     rows = [
         ("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
         ("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),

@@ -296,3 +296,210 @@ def device_period_summary(app: DataFrame, web: DataFrame, coupons: DataFrame, ru
     out = devices.join(search, "device_id", "left").join(cart, "device_id", "left").join(coupon, "device_id", "left")
     count_cols = [c for c in out.columns if c != "device_id"]
     return out.select("device_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns,
+# over the input tables registered as views; tests compare the two.
+
+_C = DEFAULT_CONFIG
+WEB_PLATFORM_SQL = ("CASE WHEN s.device.deviceCategory IN ('mobile', 'tablet') THEN 'mobile' "
+                    "WHEN s.device.deviceCategory = 'desktop' THEN 'desktop' END")
+WEB_DATE_SQL = "CAST(strptime(s.date, '%Y%m%d') AS DATE)"
+
+
+def _platform_counts_sql(suffix: str) -> str:
+    return ", ".join(f"CAST(count(*) FILTER (WHERE platform = '{p}') AS BIGINT) AS {n}_{suffix}"
+                     for p, n in PLATFORM_PREFIX.items())
+
+
+ADD_TO_CART_FEATURES_SQL = f"""
+WITH items AS (
+  SELECT event_date AS date, user_pseudo_id AS device_id, device.operating_system AS platform,
+         event_timestamp AS item
+  FROM app_events WHERE event_name = 'add_to_cart' AND len(event_params) > 0
+  UNION
+  SELECT {WEB_DATE_SQL}, s.fullVisitorId, {WEB_PLATFORM_SQL}, (s.visitStartTime * 1000 + h.time) * 1000
+  FROM web_sessions s, unnest(s.hits) AS u(h)
+  WHERE h.eventInfo.eventAction = '{_C.web_cart_action}'
+)
+SELECT date, device_id, {_platform_counts_sql('cart')} FROM items GROUP BY date, device_id
+"""
+
+SEARCH_ITEMS_SQL = f"""
+SELECT event_date AS date, user_pseudo_id AS device_id, device.operating_system AS platform,
+       event_timestamp AS item
+FROM app_events
+WHERE event_name = 'search_submission'
+  AND len(list_filter(event_params, lambda p: p.key = 'keyword' AND p.value.string_value IS NOT NULL)) > 0
+UNION
+SELECT {WEB_DATE_SQL}, s.fullVisitorId, {WEB_PLATFORM_SQL}, s.visitStartTime
+FROM web_sessions s
+WHERE len(list_filter(s.hits, lambda h: h.eventInfo.eventCategory = '{_C.web_search_category}'
+                      AND h.eventInfo.eventAction = '{_C.web_search_action}'
+                      AND h.dataSource IS NOT NULL AND h.dataSource <> 'app')) > 0
+"""
+
+SEARCH_FEATURES_SQL = f"""
+SELECT date, device_id, {_platform_counts_sql('search')} FROM ({SEARCH_ITEMS_SQL}) GROUP BY date, device_id
+"""
+
+IMPRESSION_FEATURES_SQL = f"""
+WITH items AS (
+  SELECT event_date AS date, user_pseudo_id AS device_id, device.operating_system AS platform,
+         event_timestamp AS item
+  FROM app_events WHERE event_name = 'product_impression' AND len(event_params) > 0
+  UNION
+  SELECT {WEB_DATE_SQL}, s.fullVisitorId, {WEB_PLATFORM_SQL}, (s.visitStartTime * 1000 + h.time) * 1000
+  FROM web_sessions s, unnest(s.hits) AS u(h)
+  WHERE len(list_filter(h.product, lambda p: p.isImpression)) > 0
+)
+SELECT date, device_id, {_platform_counts_sql('impression')} FROM items GROUP BY date, device_id
+"""
+
+COUPON_EVENTS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_date AS date, user_pseudo_id AS device_id, device.operating_system AS platform,
+         event_timestamp AS item, list_filter(event_params, lambda p: p.key = 'coupon')[1].value.string_value AS code
+  FROM app_events WHERE event_name = 'coupon_delivery' AND len(event_params) > 0
+), latest AS (
+  SELECT code, arg_max(rule_id, shard_date) AS rule_id FROM coupons GROUP BY code
+)
+SELECT ev.date, ev.device_id, ev.platform, ev.item, ev.code, r.simple_action
+FROM ev JOIN latest l ON ev.code = l.code LEFT JOIN coupon_rules r ON r.id = l.rule_id
+"""
+
+COUPON_FEATURES_SQL = f"""
+SELECT date, device_id,
+       {", ".join(f"CAST(count(*) FILTER (WHERE simple_action = '{t}') AS BIGINT) AS {t}" for t in _C.coupon_types)}
+FROM ({COUPON_EVENTS_SQL}) GROUP BY date, device_id
+"""
+
+URBAN_FEATURES_SQL = f"""
+WITH r AS (
+  SELECT event_date AS date, user_pseudo_id AS device_id, geo.city AS city FROM app_events
+  UNION ALL
+  SELECT {WEB_DATE_SQL}, s.fullVisitorId, s.geoNetwork.city FROM web_sessions s
+)
+SELECT date, device_id,
+       CAST(max(CASE WHEN city IN ({", ".join(repr(c) for c in _C.major_cities)}) THEN 1 ELSE 0 END) AS INTEGER)
+         AS urban
+FROM r GROUP BY date, device_id
+"""
+
+FAST_DELIVERY_FEATURES_SQL = f"""
+WITH app_items AS (
+  SELECT DISTINCT e.event_date AS date, e.user_pseudo_id AS device_id, e.device.operating_system AS platform,
+         e.event_timestamp AS item, contains(m.p.value.string_value, '{_C.fast_method_marker}') AS fast
+  FROM app_events e, LATERAL (SELECT unnest(list_filter(e.event_params, lambda p: p.key = 'method')) AS p) m
+  WHERE e.event_name = 'pdp_shipping_method'
+), web_items AS (
+  SELECT {WEB_DATE_SQL} AS date, s.fullVisitorId AS device_id, {WEB_PLATFORM_SQL} AS platform
+  FROM web_sessions s, unnest(s.hits) AS u1(h), unnest(h.product) AS u2(p), unnest(p.customDimensions) AS u3(d)
+  WHERE d.index = {_C.delivery_dimension} AND d.value = '{_C.two_hour_marker}'
+), both_items AS (
+  SELECT date, device_id, platform FROM app_items
+  UNION ALL SELECT date, device_id, platform FROM web_items
+)
+SELECT date, device_id, {_platform_counts_sql('fast')} FROM both_items GROUP BY date, device_id
+"""
+
+PRODUCT_KEYS_SQL = """
+SELECT 'app' AS ref_kind, CAST(product_key AS VARCHAR) AS product_ref, * FROM products
+UNION ALL
+SELECT 'web' AS ref_kind, sku AS product_ref, * FROM products
+"""
+
+PRODUCT_VIEWS_SQL = f"""
+WITH cand AS (
+  SELECT event_date AS date, make_timestamp(event_timestamp) AS ts, user_pseudo_id AS device_id,
+         device.operating_system AS platform,
+         list_filter(event_params, lambda p: p.key = 'spid')[1].value.string_value AS product_ref,
+         'app' AS ref_kind
+  FROM app_events WHERE event_name = 'ecom_product_view' AND len(event_params) > 0
+  UNION ALL
+  SELECT * FROM (
+    SELECT CAST(make_timestamp((s.visitStartTime * 1000 + h.time) * 1000 + {_C.utc_offset_hours} * 3600000000) AS DATE),
+           make_timestamp(s.visitStartTime * 1000000), s.fullVisitorId,
+           CASE WHEN s.device.isMobile THEN 'mobile' WHEN NOT s.device.isMobile THEN 'desktop' END,
+           nullif(array_to_string(flatten(list_transform(coalesce(h.product, []), lambda p:
+                    list_transform(list_filter(coalesce(p.customDimensions, []), lambda d: d.index = {_C.sku_dimension}),
+                                   lambda d: d.value))), ','), '') AS product_ref,
+           'web'
+    FROM web_sessions s, unnest(s.hits) AS u(h)
+  ) WHERE product_ref IS NOT NULL AND product_ref <> '0'
+)
+SELECT DISTINCT c.date, c.ts, c.device_id, c.platform, c.product_ref, k.tier_price AS price_tier,
+       k.productset_name AS product_set, k.cate1 AS category1, k.cate2 AS category2, k.sub_cate_report AS subcategory
+FROM cand c LEFT JOIN ({PRODUCT_KEYS_SQL}) k ON c.ref_kind = k.ref_kind AND c.product_ref = k.product_ref
+"""
+
+_CAT_COLS = [n for n, _ in _C.category_columns] + ["cat_null"]
+CATEGORY_VIEW_FEATURES_SQL = f"""
+SELECT date, device_id,
+       {", ".join(f"CAST(count(*) FILTER (WHERE starts_with(category1, '{g}')) AS BIGINT) AS {n}" for n, g in _C.category_columns)},
+       CAST(count(*) FILTER (WHERE category1 IS NULL) AS BIGINT) AS cat_null,
+       CAST({" + ".join(f"count(*) FILTER (WHERE starts_with(category1, '{g}'))" for _, g in _C.category_columns)}
+            + count(*) FILTER (WHERE category1 IS NULL) AS BIGINT) AS cat_total
+FROM ({PRODUCT_VIEWS_SQL}) GROUP BY date, device_id
+"""
+
+PRICE_TIER_FEATURES_SQL = f"""
+SELECT date, device_id,
+       {", ".join(f"CAST(count(*) FILTER (WHERE price_tier = '{t}') AS BIGINT) AS {n}" for n, t in _C.price_tiers)},
+       CAST(count(*) FILTER (WHERE price_tier IS NULL) AS BIGINT) AS tier_null
+FROM ({PRODUCT_VIEWS_SQL}) GROUP BY date, device_id
+"""
+
+MATCHED_VIEWS_SQL = f"""
+SELECT v.date, v.device_id, k.seller_name, k.pmaster_id
+FROM ({PRODUCT_VIEWS_SQL}) v
+JOIN ({PRODUCT_KEYS_SQL}) k
+  ON k.ref_kind = CASE WHEN v.platform IN ('ANDROID', 'IOS') THEN 'app'
+                       WHEN v.platform IN ('mobile', 'desktop') THEN 'web' END
+ AND k.product_ref = v.product_ref
+"""
+
+FIRST_PARTY_FEATURES_SQL = f"""
+SELECT date, device_id,
+       CAST(count(*) FILTER (WHERE seller_name = '{_C.first_party_seller}') AS BIGINT) AS first_party_views,
+       CAST(CASE WHEN count(*) FILTER (WHERE seller_name = '{_C.first_party_seller}') > 0 THEN 1 ELSE 0 END AS INTEGER) AS first_party
+FROM ({MATCHED_VIEWS_SQL}) GROUP BY date, device_id
+"""
+
+REVIEW_FEATURES_SQL = f"""
+SELECT m.date, m.device_id,
+       avg(CAST(coalesce(r.number_review_verified, 0) AS DOUBLE)) AS avg_review_verified,
+       avg(coalesce(r.rating, 0.0)) AS avg_rating
+FROM ({MATCHED_VIEWS_SQL}) m JOIN product_reviews r ON r.pmaster_id = m.pmaster_id
+GROUP BY m.date, m.device_id
+"""
+
+DEVICE_PERIOD_SUMMARY_SQL = f"""
+WITH devices AS (
+  SELECT user_pseudo_id AS device_id FROM app_events UNION SELECT fullVisitorId FROM web_sessions
+), search_items AS (
+  SELECT DISTINCT device_id, platform, date, item FROM ({SEARCH_ITEMS_SQL})
+), search AS (
+  SELECT device_id, {_platform_counts_sql('search')} FROM search_items GROUP BY device_id
+), cart_items AS (
+  SELECT DISTINCT user_pseudo_id AS device_id, device.operating_system AS platform, event_date AS date,
+         event_timestamp AS item
+  FROM app_events WHERE event_name = 'add_to_cart' AND len(event_params) > 0
+  UNION
+  SELECT DISTINCT s.fullVisitorId, {WEB_PLATFORM_SQL}, NULL, s.visitStartTime FROM web_sessions s
+  WHERE len(list_filter(s.hits, lambda h: h.eventInfo.eventAction = '{_C.web_cart_action}')) > 0
+), cart AS (
+  SELECT device_id, {_platform_counts_sql('cart')} FROM cart_items GROUP BY device_id
+), coupon AS (
+  SELECT device_id,
+         {", ".join(f"CAST(count(*) FILTER (WHERE platform = '{os}' AND simple_action = '{t}') AS BIGINT) AS {pre}_{t}"
+                    for os, pre in (("ANDROID", "android"), ("IOS", "ios")) for t in _C.coupon_types)}
+  FROM ({COUPON_EVENTS_SQL}) GROUP BY device_id
+)
+SELECT d.device_id,
+       {", ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in
+                  [f"{n}_search" for n in PLATFORM_PREFIX.values()] + [f"{n}_cart" for n in PLATFORM_PREFIX.values()]
+                  + [f"{pre}_{t}" for pre in ("android", "ios") for t in _C.coupon_types])}
+FROM devices d LEFT JOIN search USING (device_id) LEFT JOIN cart USING (device_id) LEFT JOIN coupon USING (device_id)
+"""

@@ -71,6 +71,6 @@ def read_id_log(spark: SparkSession, path: str) -> DataFrame:
            .withColumn("_offset", F.monotonically_increasing_id()))
     ids = raw.select(
         F.col("_file"), F.col("_block"), F.col("_offset"),
-        F.try_cast(F.trim(F.col("value")), "bigint").alias("id"),
+        F.trim(F.col("value")).try_cast("bigint").alias("id"),
     )
     return ids.where(F.col("id").isNotNull())
