@@ -7,7 +7,7 @@ module only gathers it by query name.
 
 from __future__ import annotations
 
-from segmint.plans import features
+from segmint.plans import cohort, features, identity, labels, purchases, screens
 
 ORACLE_SQL: dict[str, str] = {
     "add_to_cart_features": features.ADD_TO_CART_FEATURES_SQL,
@@ -22,4 +22,25 @@ ORACLE_SQL: dict[str, str] = {
     "first_party_features": features.FIRST_PARTY_FEATURES_SQL,
     "review_features": features.REVIEW_FEATURES_SQL,
     "device_period_summary": features.DEVICE_PERIOD_SUMMARY_SQL,
+    "app_screen_features": screens.APP_SCREEN_FEATURES_SQL,
+    "web_page_features": screens.WEB_PAGE_FEATURES_SQL,
+    "screen_view_features": screens.SCREEN_VIEW_FEATURES_SQL,
+    "screen_dwell": screens.SCREEN_DWELL_SQL,
+    "screen_runs": screens.SCREEN_RUNS_SQL,
+    "device_sessions": screens.DEVICE_SESSIONS_SQL,
+    "app_identity": identity.APP_IDENTITY_SQL,
+    "web_identity": identity.WEB_IDENTITY_SQL,
+    "platform_journey": identity.PLATFORM_JOURNEY_SQL,
+    "user_platforms": identity.USER_PLATFORMS_SQL,
+    "current_order_lines": purchases.CURRENT_ORDER_LINES_SQL,
+    "purchase_summary": purchases.PURCHASE_SUMMARY_SQL,
+    "customer_value_ranking": purchases.CUSTOMER_VALUE_RANKING_SQL,
+    "device_access_spans": labels.DEVICE_ACCESS_SPANS_SQL,
+    "account_access": labels.ACCOUNT_ACCESS_SQL,
+    "device_labels": labels.DEVICE_LABELS_SQL,
+    "device_access_upsert": labels.DEVICE_ACCESS_STATE_SQL,
+    "device_access_stream": labels.DEVICE_ACCESS_STATE_SQL,
+    "training_set": cohort.TRAINING_SET_SQL,
+    "scoring_set": cohort.SCORING_SET_SQL,
+    "retention_by_platform": cohort.RETENTION_BY_PLATFORM_SQL,
 }

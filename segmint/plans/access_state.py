@@ -69,10 +69,17 @@ class AccessStateTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[dict] | None = None
 
     # The commit log is a folder of small JSON files, read through Spark so
-    # that any Hadoop-compatible store works.
+    # that any Hadoop-compatible store works. It is read once per table
+    # object and extended in memory as this object commits.
     def commits(self) -> list[dict]:
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def _read_log(self) -> list[dict]:
         path = f"{self.root}/_commits"
         try:
             rows = (self.spark.read.schema("version long, day string, snapshot string")
@@ -100,6 +107,7 @@ class AccessStateTable:
         record = json.dumps({"version": version, "day": day, "snapshot": snap})
         (self.spark.createDataFrame([(record,)], "value string").coalesce(1)
              .write.mode("overwrite").text(f"{self.root}/_commits/{version:012d}"))
+        self._log = log + [{"version": version, "day": day, "snapshot": snap}]
 
 
 def day_activity(app: DataFrame, web: DataFrame, day: _dt.date, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import param_string
+from segmint.plans import features as _features, labels as _labels, screens as _screens
 
 _KEY = ["device_id", "date"]
 
@@ -126,3 +127,101 @@ def retention_by_platform(training: DataFrame, search: DataFrame, labels: DataFr
     return (rows.groupBy(platform.alias("platform"))
                 .agg(F.count(F.lit(1)).alias("devices"), F.sum("retained").cast("long").alias("retained"))
                 .withColumn("share", F.col("retained") / F.col("devices")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns.
+
+def _feature_ctes_sql(start: _dt.date, end: _dt.date) -> str:
+    f, lb, sc = _features, _labels, _screens
+    win = f"date >= DATE '{start.isoformat()}' AND date < DATE '{end.isoformat()}'"
+    return f"""
+labels AS ({lb.DEVICE_LABELS_SQL}),
+search AS (SELECT date, device_id, android_search + ios_search + mobile_search + desktop_search AS search_total
+           FROM ({f.SEARCH_FEATURES_SQL}) WHERE {win}),
+screens AS (SELECT date, device_id, screen_count, session_count FROM ({sc.SCREEN_VIEW_FEATURES_SQL}) WHERE {win}),
+cart AS (SELECT date, device_id, android_cart + ios_cart + mobile_cart + desktop_cart AS cart_total
+         FROM ({f.ADD_TO_CART_FEATURES_SQL}) WHERE {win}),
+category AS (SELECT * FROM ({f.CATEGORY_VIEW_FEATURES_SQL}) WHERE {win}),
+coupon AS (SELECT * FROM ({f.COUPON_FEATURES_SQL}) WHERE {win}),
+urban AS (SELECT * FROM ({f.URBAN_FEATURES_SQL}) WHERE {win}),
+first_party AS (SELECT * FROM ({f.FIRST_PARTY_FEATURES_SQL}) WHERE {win}),
+tier AS (SELECT * FROM ({f.PRICE_TIER_FEATURES_SQL}) WHERE {win}),
+fast AS (SELECT date, device_id, android_fast + ios_fast + mobile_fast + desktop_fast AS fast_total
+         FROM ({f.FAST_DELIVERY_FEATURES_SQL}) WHERE {win}),
+review AS (SELECT * FROM ({f.REVIEW_FEATURES_SQL}) WHERE {win})"""
+
+
+_FEATURE_JOINS_SQL = """
+LEFT JOIN screens sc ON sc.device_id = s.device_id AND sc.date = s.date
+LEFT JOIN cart ca ON ca.device_id = s.device_id AND ca.date = s.date
+LEFT JOIN category cv ON cv.device_id = s.device_id AND cv.date = s.date
+LEFT JOIN coupon co ON co.device_id = s.device_id AND co.date = s.date
+LEFT JOIN urban ur ON ur.device_id = s.device_id AND ur.date = s.date
+LEFT JOIN first_party fp ON fp.device_id = s.device_id AND fp.date = s.date
+LEFT JOIN tier ti ON ti.device_id = s.device_id AND ti.date = s.date
+LEFT JOIN fast fa ON fa.device_id = s.device_id AND fa.date = s.date
+LEFT JOIN review rv ON rv.device_id = s.device_id AND rv.date = s.date"""
+
+
+def _feature_select_sql() -> str:
+    c = DEFAULT_CONFIG
+    cols = (["sc.screen_count", "sc.session_count", "ca.cart_total"]
+            + [f"cv.{n}" for n, _ in c.category_columns] + ["cv.cat_total"]
+            + [f"co.{t}" for t in c.coupon_types]
+            + ["ur.urban", "se.search_total", "fp.first_party_views", "fp.first_party"]
+            + [f"ti.{n}" for n, _ in c.price_tiers]
+            + ["fa.fast_total", "rv.avg_review_verified", "rv.avg_rating", "s.visitor_type"])
+    return ", ".join(cols)
+
+
+def training_set_sql(start: _dt.date, end: _dt.date) -> str:
+    return f"""
+WITH {_feature_ctes_sql(start, end)},
+spine AS (
+  SELECT device_id, first_device_date AS date, visitor_type, return_gap FROM labels
+  WHERE (purchase_gap IS NULL OR purchase_gap > 0) AND first_access_date = first_device_date
+    AND first_access_date >= DATE '{start.isoformat()}' AND first_access_date < DATE '{end.isoformat()}'
+)
+SELECT s.device_id, {_feature_select_sql()},
+       CAST(CASE WHEN s.return_gap >= {DEFAULT_CONFIG.retention_days} THEN 1 ELSE 0 END AS INTEGER) AS retained
+FROM spine s JOIN search se ON se.device_id = s.device_id AND se.date = s.date AND se.search_total > 0
+{_FEATURE_JOINS_SQL}
+"""
+
+
+TRAINING_SET_SQL = training_set_sql(DEFAULT_CONFIG.cohort_start, DEFAULT_CONFIG.cohort_end)
+
+_RUN = DEFAULT_CONFIG.scoring_date
+SCORING_SET_SQL = f"""
+WITH {_feature_ctes_sql(_RUN, _RUN + _dt.timedelta(days=1))},
+s AS (SELECT device_id, first_device_date AS date, visitor_type FROM labels
+      WHERE first_device_date = DATE '{_RUN.isoformat()}'),
+push AS (
+  SELECT DISTINCT user_pseudo_id AS device_id,
+         list_filter(user_properties, lambda p: p.key = 'device_id')[1].value.string_value AS push_id,
+         device.operating_system AS operating_system
+  FROM app_events WHERE event_date = DATE '{_RUN.isoformat()}'
+)
+SELECT s.device_id, pu.push_id, pu.operating_system, s.date AS first_device_date, {_feature_select_sql()}
+FROM s LEFT JOIN push pu ON pu.device_id = s.device_id
+LEFT JOIN search se ON se.device_id = s.device_id AND se.date = s.date
+{_FEATURE_JOINS_SQL}
+"""
+
+RETENTION_BY_PLATFORM_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL}),
+lb AS ({_labels.DEVICE_LABELS_SQL}),
+sf AS ({_features.SEARCH_FEATURES_SQL}),
+r AS (
+  SELECT t.retained, sf.*,
+         greatest(sf.android_search, sf.ios_search, sf.mobile_search, sf.desktop_search) AS best
+  FROM t JOIN lb ON lb.device_id = t.device_id
+  JOIN sf ON sf.device_id = t.device_id AND sf.date = lb.first_device_date
+)
+SELECT CASE WHEN android_search = best THEN 'ANDROID' WHEN ios_search = best THEN 'IOS'
+            WHEN mobile_search = best THEN 'mobile' ELSE 'desktop' END AS platform,
+       count(*) AS devices, CAST(sum(retained) AS BIGINT) AS retained,
+       CAST(sum(retained) AS DOUBLE) / count(*) AS share
+FROM r GROUP BY 1
+"""

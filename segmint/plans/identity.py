@@ -74,3 +74,68 @@ def user_platforms(journey: DataFrame, app_ids: DataFrame, web_ids: DataFrame) -
     return (journey.join(a, "user_key", "left").join(w, "user_key", "left")
                    .select("user_key", "journey", "first_date", "app_device_id", "app_first_date",
                            "web_device_id", "web_first_date"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns.
+
+APP_IDENTITY_SQL = """
+WITH r AS (
+  SELECT lower(user_pseudo_id) AS device_id, CASE WHEN user_id <> '0' THEN user_id END AS account_id, event_date
+  FROM app_events
+), pairs AS (
+  SELECT DISTINCT device_id, account_id FROM r
+), per_device AS (
+  SELECT device_id, count(*) AS pair_count FROM pairs GROUP BY device_id
+), firsts AS (
+  SELECT device_id, min(event_date) AS first_date FROM r GROUP BY device_id
+)
+SELECT p.device_id, p.account_id, lower(coalesce(p.account_id, p.device_id)) AS user_key, f.first_date,
+       d.pair_count
+FROM pairs p JOIN per_device d ON d.device_id = p.device_id JOIN firsts f ON f.device_id = p.device_id
+WHERE d.pair_count <= 3 AND (d.pair_count = 1 OR p.account_id IS NOT NULL)
+"""
+
+WEB_IDENTITY_SQL = """
+WITH h AS (
+  SELECT s.fullVisitorId AS device_id, CAST(strptime(s.date, '%Y%m%d') AS DATE) AS date,
+         CASE WHEN u.h.dataSource = 'app' THEN 'app'
+              WHEN s.device.deviceCategory IN ('mobile', 'tablet') THEN 'mobile'
+              WHEN s.device.deviceCategory = 'desktop' THEN 'desktop' END AS category,
+         list_max(list_transform(list_filter(u.h.customDimensions, lambda d: d.index = 1), lambda d: d.value)) AS acct
+  FROM web_sessions s, unnest(s.hits) AS u(h)
+), r AS (
+  SELECT device_id, date, category, CASE WHEN acct <> '0' THEN acct END AS account_id
+  FROM h WHERE category IS NOT NULL AND category <> 'app'
+), pairs AS (
+  SELECT device_id, account_id, min({'d': date, 'c': category}).c AS platform FROM r GROUP BY device_id, account_id
+), per_device AS (
+  SELECT device_id, count(*) AS pair_count FROM pairs GROUP BY device_id
+), firsts AS (
+  SELECT device_id, min(date) AS first_date FROM r GROUP BY device_id
+)
+SELECT p.device_id, p.account_id, lower(coalesce(p.account_id, p.device_id)) AS user_key, p.platform,
+       f.first_date, d.pair_count
+FROM pairs p JOIN per_device d ON d.device_id = p.device_id JOIN firsts f ON f.device_id = p.device_id
+WHERE d.pair_count <= 3 AND (d.pair_count = 1 OR p.account_id IS NOT NULL)
+"""
+
+PLATFORM_JOURNEY_SQL = f"""
+WITH r AS (
+  SELECT user_key, 'app' AS platform, first_date FROM ({APP_IDENTITY_SQL})
+  UNION ALL
+  SELECT user_key, platform, first_date FROM ({WEB_IDENTITY_SQL})
+), per AS (
+  SELECT user_key, platform, min(first_date) AS d FROM r GROUP BY user_key, platform
+)
+SELECT user_key, string_agg(platform, ', ' ORDER BY d, platform) AS journey, min(d) AS first_date
+FROM per GROUP BY user_key
+"""
+
+USER_PLATFORMS_SQL = f"""
+SELECT j.user_key, j.journey, j.first_date, a.device_id AS app_device_id, a.first_date AS app_first_date,
+       w.device_id AS web_device_id, w.first_date AS web_first_date
+FROM ({PLATFORM_JOURNEY_SQL}) j
+LEFT JOIN ({APP_IDENTITY_SQL}) a ON a.user_key = j.user_key
+LEFT JOIN ({WEB_IDENTITY_SQL}) w ON w.user_key = j.user_key
+"""

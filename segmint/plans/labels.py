@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import anonymous_to_null, custom_dimension
 from segmint.functions.time import hit_micros, local_wallclock
+from segmint.plans.purchases import PURCHASE_SUMMARY_SQL
 
 
 def access_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -77,3 +78,68 @@ def device_labels(access: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFr
         purchase_gap.alias("purchase_gap"),
         F.datediff(a1, d0).alias("return_gap"),
         *labels)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns.
+
+
+_OFFSET_US = DEFAULT_CONFIG.utc_offset_hours * 3_600_000_000
+
+ACCESS_ROWS_SQL = """
+SELECT user_pseudo_id AS device_id, CASE WHEN user_id <> '0' THEN user_id END AS account_id,
+       event_timestamp AS us
+FROM app_events
+UNION ALL
+SELECT device_id, CASE WHEN acct <> '0' THEN acct END, us FROM (
+  SELECT s.fullVisitorId AS device_id,
+         list_max(list_transform(list_filter(u.h.customDimensions, lambda d: d.index = 1), lambda d: d.value)) AS acct,
+         (s.visitStartTime * 1000 + u.h.time) * 1000 AS us
+  FROM web_sessions s, unnest(s.hits) AS u(h)
+  WHERE u.h.dataSource IS NOT NULL AND u.h.dataSource <> 'app')
+"""
+
+DEVICE_ACCESS_SPANS_SQL = f"""
+SELECT device_id, account_id, make_timestamp(min(us) + {_OFFSET_US}) AS first_seen,
+       make_timestamp(max(us) + {_OFFSET_US}) AS last_seen
+FROM ({ACCESS_ROWS_SQL}) GROUP BY device_id, account_id
+"""
+
+ACCOUNT_ACCESS_SQL = f"""
+WITH spans AS ({DEVICE_ACCESS_SPANS_SQL}),
+acct AS (
+  SELECT account_id, min(first_seen) AS af, max(last_seen) AS al FROM spans
+  WHERE account_id IS NOT NULL GROUP BY account_id
+), buyers AS (
+  SELECT CAST(customer_id AS VARCHAR) AS account_id, first_buy_date FROM ({PURCHASE_SUMMARY_SQL})
+  WHERE customer_id IS NOT NULL
+)
+SELECT s.device_id, s.account_id, s.first_seen AS device_first, s.last_seen AS device_last,
+       CASE WHEN s.account_id IS NULL THEN s.first_seen ELSE least(a.af, s.first_seen) END AS access_first,
+       CASE WHEN s.account_id IS NULL THEN s.last_seen ELSE greatest(a.al, s.last_seen) END AS access_last,
+       b.first_buy_date
+FROM spans s LEFT JOIN acct a ON a.account_id = s.account_id LEFT JOIN buyers b ON b.account_id = s.account_id
+"""
+
+DEVICE_LABELS_SQL = f"""
+WITH g AS (
+  SELECT device_id, min(device_first) AS d0, min(access_first) AS a0, max(access_last) AS a1,
+         min(first_buy_date) AS b
+  FROM ({ACCOUNT_ACCESS_SQL}) GROUP BY device_id
+)
+SELECT device_id, CAST(d0 AS DATE) AS first_device_date, CAST(a0 AS DATE) AS first_access_date,
+       CAST(a1 AS DATE) AS last_access_date, b AS first_purchase_date,
+       CASE WHEN a0 < d0 THEN 'access_before' ELSE 'first_time' END AS visitor_type,
+       CAST(CAST(d0 AS DATE) - CAST(a0 AS DATE) AS INTEGER) AS access_gap,
+       CAST(b - CAST(d0 AS DATE) AS INTEGER) AS purchase_gap,
+       CAST(CAST(a1 AS DATE) - CAST(d0 AS DATE) AS INTEGER) AS return_gap,
+       CAST(CASE WHEN b - CAST(d0 AS DATE) <= 14 THEN 1 ELSE 0 END AS INTEGER) AS bought_14d,
+       CAST(CASE WHEN b - CAST(d0 AS DATE) <= 7 THEN 1 ELSE 0 END AS INTEGER) AS bought_7d
+FROM g
+"""
+
+DEVICE_ACCESS_STATE_SQL = f"""
+SELECT device_id, min(account_id) AS account_id, make_timestamp(min(us) + {_OFFSET_US}) AS first_seen,
+       make_timestamp(max(us) + {_OFFSET_US}) AS last_seen
+FROM ({ACCESS_ROWS_SQL}) GROUP BY device_id
+"""

@@ -92,3 +92,58 @@ def customer_value_ranking(summary: DataFrame) -> DataFrame:
         "customer_id", "monetary", "frequency",
         F.coalesce(F.col("_running"), F.col("total")).cast("decimal(38,2)").alias("running_sum"),
         "total", "buyer_count", F.col("ranking").cast("int").alias("ranking"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns.
+
+_UTC_DAY = "CAST(timezone('UTC', date_at) AS DATE)"
+
+CURRENT_ORDER_LINES_SQL = f"""
+WITH upto AS (
+  SELECT * FROM order_lines WHERE {_UTC_DAY} <= DATE '{DEFAULT_CONFIG.order_cutoff.isoformat()}'
+), ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY order_code, product_key
+      ORDER BY date_at DESC, order_type DESC, original_code DESC NULLS LAST, customer_key DESC NULLS LAST,
+               platform_key DESC NULLS LAST, value DESC NULLS LAST, discount DESC NULLS LAST,
+               handling_fee DESC NULLS LAST, shipping_value DESC NULLS LAST,
+               shipping_discount_value DESC NULLS LAST) AS rn
+  FROM upto
+)
+SELECT l.order_code, l.product_key, l.original_code, c.id AS customer_id,
+       coalesce(p.pmaster_id, p.psuper_id, l.product_key) AS product_id, timezone('UTC', l.date_at) AS date_at,
+       CAST(l.value + l.handling_fee + l.shipping_value - l.discount - l.shipping_discount_value AS DECIMAL(18, 2))
+         AS net_value,
+       p.cate1, p.cate2, p.sub_cate_report, f.platform_group
+FROM ranked l
+LEFT JOIN customers c ON c.backend_id = l.customer_key
+LEFT JOIN products p ON p.product_key = l.product_key
+LEFT JOIN platforms f ON f.platform_key = l.platform_key
+WHERE l.rn = 1 AND l.order_type = 1
+"""
+
+PURCHASE_SUMMARY_SQL = f"""
+SELECT customer_id, CAST(sum(net_value) AS DECIMAL(28, 2)) AS monetary,
+       count(DISTINCT cate1) AS cate1_count, count(DISTINCT cate2) AS cate2_count,
+       count(DISTINCT sub_cate_report) AS subcate_count, count(DISTINCT platform_group) AS platform_count,
+       count(DISTINCT product_id) AS product_count, count(DISTINCT original_code) AS order_count,
+       min(CAST(date_at AS DATE)) AS first_buy_date, max(CAST(date_at AS DATE)) AS last_buy_date,
+       CAST(max(CAST(date_at AS DATE)) - min(CAST(date_at AS DATE)) AS INTEGER) AS day_span,
+       CASE WHEN count(platform_group) > 0
+            THEN array_to_string(list_sort(list_distinct(list(platform_group))), ', ') END AS platforms
+FROM ({CURRENT_ORDER_LINES_SQL}) GROUP BY customer_id
+"""
+
+CUSTOMER_VALUE_RANKING_SQL = f"""
+WITH s AS (SELECT * FROM ({PURCHASE_SUMMARY_SQL}) WHERE customer_id IS NOT NULL)
+SELECT customer_id, monetary, order_count AS frequency,
+       CAST(coalesce(CASE WHEN monetary IS NOT NULL THEN
+                       sum(monetary) OVER (ORDER BY monetary DESC NULLS LAST
+                                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END,
+                     sum(monetary) OVER ()) AS DECIMAL(38, 2)) AS running_sum,
+       CAST(sum(monetary) OVER () AS DECIMAL(38, 2)) AS total,
+       count(first_buy_date) OVER () AS buyer_count,
+       CAST(row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id) AS INTEGER) AS ranking
+FROM s
+"""

@@ -109,3 +109,75 @@ def device_sessions(app: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFra
                   instant(F.max("event_timestamp")).alias("session_end"),
                   F.count(F.lit(1)).alias("event_count"),
                   F.count_distinct("screen").alias("screen_count")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns.
+
+_C = DEFAULT_CONFIG
+SCREEN_ROWS_SQL = f"""
+SELECT e.event_date, e.event_timestamp, e.user_pseudo_id AS device_id, x.p.value.string_value AS screen
+FROM app_events e, LATERAL (SELECT unnest(e.event_params) AS p) x
+WHERE ((e.platform = 'ANDROID' AND x.p.key = '{_C.android_screen_key}')
+       OR (e.platform = 'IOS' AND x.p.key = '{_C.ios_screen_key}'))
+  AND x.p.value.string_value IS NOT NULL AND x.p.value.string_value <> '{_C.splash_screen}'
+"""
+
+SESSIONIZED_SCREENS_SQL = f"""
+SELECT *, sum(CASE WHEN prev_ts IS NULL OR event_timestamp - prev_ts > {_C.session_gap_minutes * 60_000_000}
+                   THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY event_timestamp, screen ROWS UNBOUNDED PRECEDING) AS session_number
+FROM (SELECT *, lag(event_timestamp) OVER (PARTITION BY device_id ORDER BY event_timestamp, screen) AS prev_ts
+      FROM ({SCREEN_ROWS_SQL}))
+"""
+
+APP_SCREEN_FEATURES_SQL = f"""
+SELECT event_date AS date, device_id, count(DISTINCT screen) AS screen_count,
+       count(DISTINCT session_number) AS session_count,
+       array_to_string(list_sort(list_distinct(list(screen))), ',') AS screens
+FROM ({SESSIONIZED_SCREENS_SQL}) GROUP BY event_date, device_id
+"""
+
+WEB_PAGE_FEATURES_SQL = """
+SELECT date_key AS date, fullVisitorId AS device_id, count(DISTINCT pagePath) AS page_count,
+       count(DISTINCT visitId) AS visit_count,
+       array_to_string(list_sort(list_distinct(list(pagePath_remove_param))), ',') AS pages
+FROM web_pages GROUP BY date_key, fullVisitorId
+"""
+
+SCREEN_VIEW_FEATURES_SQL = f"""
+SELECT date, device_id, 'app' AS source, screen_count, session_count, screens FROM ({APP_SCREEN_FEATURES_SQL})
+UNION ALL
+SELECT date, device_id, 'web', page_count, visit_count, pages FROM ({WEB_PAGE_FEATURES_SQL})
+"""
+
+SCREEN_DWELL_SQL = f"""
+SELECT device_id, make_timestamp(event_timestamp) AS event_ts, screen, make_timestamp(next_ts) AS next_ts,
+       next_screen,
+       CASE WHEN (next_ts - event_timestamp) / 60000000.0 > {float(_C.session_gap_minutes)} THEN 0.0
+            ELSE (next_ts - event_timestamp) / 60000000.0 END AS dwell_minutes
+FROM (SELECT *, lead(event_timestamp) OVER w AS next_ts, lead(screen) OVER w AS next_screen
+      FROM ({SCREEN_ROWS_SQL}) WINDOW w AS (PARTITION BY device_id ORDER BY event_timestamp, screen))
+"""
+
+SCREEN_RUNS_SQL = f"""
+WITH flagged AS (
+  SELECT *, CASE WHEN lag(screen) OVER w IS NULL OR lag(screen) OVER w <> screen THEN 1 ELSE 0 END AS start
+  FROM ({SCREEN_ROWS_SQL}) WINDOW w AS (PARTITION BY device_id ORDER BY event_timestamp, screen)
+), numbered AS (
+  SELECT *, sum(start) OVER (PARTITION BY device_id ORDER BY event_timestamp, screen
+                             ROWS UNBOUNDED PRECEDING) AS run_number
+  FROM flagged
+)
+SELECT device_id, CAST(run_number AS BIGINT) AS run_number, min(screen) AS screen,
+       make_timestamp(min(event_timestamp)) AS run_start, make_timestamp(max(event_timestamp)) AS run_end,
+       count(*) AS event_count
+FROM numbered GROUP BY device_id, run_number
+"""
+
+DEVICE_SESSIONS_SQL = f"""
+SELECT device_id, CAST(session_number AS BIGINT) AS session_number,
+       make_timestamp(min(event_timestamp)) AS session_start, make_timestamp(max(event_timestamp)) AS session_end,
+       count(*) AS event_count, count(DISTINCT screen) AS screen_count
+FROM ({SESSIONIZED_SCREENS_SQL}) GROUP BY device_id, session_number
+"""
