@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmint.config import DEFAULT_CONFIG
 from segmint.functions.params import custom_dimension
 from segmint.functions.platforms import web_platform
 from segmint.functions.time import hit_micros, instant, local_date
@@ -72,3 +73,39 @@ def web_hit_product_dims(web: DataFrame) -> DataFrame:
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Distinct rows over every column, nested values compared element-wise."""
     return df.distinct()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the function of the same name returns.
+
+APP_EVENT_PARAMS_SQL = """
+SELECT e.event_date, e.event_timestamp, e.event_name, e.user_pseudo_id AS device_id,
+       CAST(x.i AS INTEGER) AS position, e.event_params[x.i].key AS param_key,
+       e.event_params[x.i].value.string_value AS string_value, e.event_params[x.i].value.int_value AS int_value
+FROM app_events e, LATERAL (SELECT unnest(range(1, len(e.event_params) + 1)) AS i) x
+"""
+
+WEB_HITS_SQL = f"""
+SELECT s.fullVisitorId AS device_id, s.visitId AS visit_id, s.date AS session_date, u.h.hitNumber AS hit_number,
+       make_timestamp((s.visitStartTime * 1000 + u.h.time) * 1000) AS hit_ts,
+       CAST(make_timestamp((s.visitStartTime * 1000 + u.h.time) * 1000 + {DEFAULT_CONFIG.utc_offset_hours * 3_600_000_000}) AS DATE) AS local_date,
+       CASE WHEN s.device.deviceCategory IN ('mobile', 'tablet') THEN 'mobile'
+            WHEN s.device.deviceCategory = 'desktop' THEN 'desktop' END AS platform,
+       u.h.dataSource AS data_source, u.h.eventInfo.eventCategory AS event_category,
+       u.h.eventInfo.eventAction AS event_action,
+       list_max(list_transform(list_filter(u.h.customDimensions, lambda d: d.index = {DEFAULT_CONFIG.account_dimension}),
+                               lambda d: d.value)) AS account_id,
+       CAST(coalesce(len(u.h.product), 0) AS INTEGER) AS product_count
+FROM web_sessions s, unnest(s.hits) AS u(h)
+"""
+
+WEB_HIT_PRODUCT_DIMS_SQL = """
+SELECT s.fullVisitorId AS device_id, s.visitId AS visit_id, u.h.hitNumber AS hit_number,
+       CAST(x.i AS INTEGER) AS product_position, u.h.product[x.i].isImpression AS is_impression,
+       d.dim.index AS dim_index, d.dim.value AS dim_value
+FROM web_sessions s, unnest(s.hits) AS u(h),
+     LATERAL (SELECT unnest(range(1, coalesce(len(u.h.product), 0) + 1)) AS i) x,
+     LATERAL (SELECT unnest(u.h.product[x.i].customDimensions) AS dim) d
+"""
+
+APP_EVENT_DEDUPE_SQL = "SELECT DISTINCT * FROM app_events"

@@ -7,7 +7,16 @@ module only gathers it by query name.
 
 from __future__ import annotations
 
-from segmint.plans import cohort, features, identity, labels, purchases, screens
+from segmint.operators import flatten
+from segmint.plans import (
+    audience, cohort, evaluate, features, identity, labels, preprocess, profile, purchases, screens,
+)
+
+_T = cohort.TRAINING_SET_SQL
+_TRAINING_COLUMNS = ["device_id", *cohort.feature_columns(), "retained"]
+_OUTLIER_INPUT = preprocess.outlier_input_sql(_T)
+_TESTED = preprocess.tested_columns()
+_PREPROCESSED = preprocess.preprocess_training_sql(_T)
 
 ORACLE_SQL: dict[str, str] = {
     "add_to_cart_features": features.ADD_TO_CART_FEATURES_SQL,
@@ -43,4 +52,25 @@ ORACLE_SQL: dict[str, str] = {
     "training_set": cohort.TRAINING_SET_SQL,
     "scoring_set": cohort.SCORING_SET_SQL,
     "retention_by_platform": cohort.RETENTION_BY_PLATFORM_SQL,
+    "segment_audiences": audience.SEGMENT_AUDIENCES_SQL,
+    "app_event_params": flatten.APP_EVENT_PARAMS_SQL,
+    "web_hits": flatten.WEB_HITS_SQL,
+    "web_hit_product_dims": flatten.WEB_HIT_PRODUCT_DIMS_SQL,
+    "app_event_dedupe": flatten.APP_EVENT_DEDUPE_SQL,
+    **evaluate.evaluation_sql(cohort.TRAINING_SET_SQL),
+    "encode_visitor_type": preprocess.encode_visitor_type_sql(_T),
+    "handle_missing": preprocess.handle_missing_sql(_T),
+    "remove_outliers": preprocess.remove_outliers_sql(_T),
+    "first_party_ratio": preprocess.first_party_ratio_sql(_T),
+    "preprocess_training": _PREPROCESSED,
+    "describe_columns": profile.describe_columns_sql(_PREPROCESSED, ["retained", *preprocess.model_features()]),
+    "missing_report": profile.missing_report_sql(_T, _TRAINING_COLUMNS),
+    "missing_patterns": profile.missing_patterns_sql(_T, _TRAINING_COLUMNS),
+    "outlier_report": profile.outlier_report_sql(_OUTLIER_INPUT, _TESTED),
+    "zscores": profile.zscores_sql(_OUTLIER_INPUT, _TESTED),
+    "class_balance": profile.class_balance_sql(_T),
+    "summary_by_label": profile.summary_by_label_sql(_OUTLIER_INPUT, _TESTED),
+    "box_statistics": profile.box_statistics_sql(_OUTLIER_INPUT, _TESTED),
+    "correlation_matrix": profile.correlation_matrix_sql(_OUTLIER_INPUT, _TESTED),
+    "feature_screening": profile.feature_screening_sql(_T, _OUTLIER_INPUT, _TESTED),
 }

@@ -110,7 +110,17 @@ class AccessStateTable:
         self._log = log + [{"version": version, "day": day, "snapshot": snap}]
 
 
+def day_rows(app: DataFrame, web: DataFrame, day: _dt.date, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The day's activity rows in state shape (each row is its own one-instant span)."""
+    a = app.where(F.col("event_date") == F.lit(day))
+    w = web.where(F.col("date") == F.lit(day.strftime("%Y%m%d")))
+    r = activity_rows(a, w, cfg)
+    ts = local_wallclock(F.col("micros"), cfg.utc_offset_hours)
+    return r.select("device_id", "account_id", ts.alias("first_seen"), ts.alias("last_seen"))
+
+
 def day_activity(app: DataFrame, web: DataFrame, day: _dt.date, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per-device state of one day's activity."""
     a = app.where(F.col("event_date") == F.lit(day))
     w = web.where(F.col("date") == F.lit(day.strftime("%Y%m%d")))
     return summarize(activity_rows(a, w, cfg), cfg)
@@ -118,11 +128,15 @@ def day_activity(app: DataFrame, web: DataFrame, day: _dt.date, cfg: ShopConfig
 
 def upsert_day(table: AccessStateTable, app: DataFrame, web: DataFrame, day: _dt.date,
                cfg: ShopConfig = DEFAULT_CONFIG) -> bool:
-    """Merge one day into the state; returns False when the day was already committed."""
+    """Merge one day into the state; returns False when the day was already committed.
+
+    The previous snapshot and the day's raw rows go through one
+    aggregation, so each run is a single shuffle and a write.
+    """
     key = day.isoformat()
     if key in table.committed_days():
         return False
-    table.commit(key, merge_states(table.current(), day_activity(app, web, day, cfg)))
+    table.commit(key, merge_states(table.current(), day_rows(app, web, day, cfg)))
     return True
 
 

@@ -67,3 +67,10 @@ def reset_customers(log_ids: DataFrame, size: int = DEFAULT_CONFIG.payload_size)
     """Give every logged id an empty segment, in log order."""
     order = [F.col("_file").asc(), F.col("_block").asc(), F.col("_offset").asc()]
     return customer_payloads(log_ids, "id", order, "", size)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SEGMENT_AUDIENCES_SQL = "SELECT device_id, CASE _group " + " ".join(
+    f"WHEN {g} THEN '{n}'" for g, n in DEFAULT_CONFIG.segment_names) + """ END AS segment
+FROM send_list WHERE device_id IS NOT NULL AND _group IN (0, 1, 2)"""

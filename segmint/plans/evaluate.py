@@ -172,3 +172,84 @@ def assign_groups(scored: DataFrame, cutoffs: tuple[float, float], score: str =
 
 SCORED_SCHEMA = T.StructType([T.StructField("truth", T.IntegerType()), T.StructField("prediction", T.IntegerType()),
                               T.StructField("score", T.DoubleType())])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states in SQL what the query of the same name returns, from
+# the training table's reference SQL.
+
+def _scores_sql(training_sql: str) -> str:
+    return f"""
+SELECT device_id, retained AS truth,
+       least(1.0, (coalesce(search_total, 0) + coalesce(session_count, 0)) / 10.0) AS score,
+       CAST(CASE WHEN least(1.0, (coalesce(search_total, 0) + coalesce(session_count, 0)) / 10.0) >= 0.35
+                 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM ({training_sql})"""
+
+
+def evaluation_sql(training_sql: str) -> dict[str, str]:
+    sc = _scores_sql(training_sql)
+    counts = f"""SELECT count(*) AS n,
+       count(*) FILTER (WHERE truth = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE truth = 0 AND prediction = 1) AS fp,
+       count(*) FILTER (WHERE truth = 0 AND prediction = 0) AS tn, count(*) FILTER (WHERE truth = 1 AND prediction = 0) AS fn
+       FROM ({sc})"""
+    z = "CASE WHEN {b} = 0 THEN 0.0 ELSE CAST({a} AS DOUBLE) / {b} END"
+    per_class = f"""
+WITH c AS ({counts}),
+k AS (SELECT *, {z.format(a='tp', b='(tp + fp)')} AS p1, {z.format(a='tp', b='(tp + fn)')} AS r1,
+             {z.format(a='tn', b='(tn + fn)')} AS p0, {z.format(a='tn', b='(tn + fp)')} AS r0,
+             tn + fp AS s0, tp + fn AS s1, {z.format(a='(tp + tn)', b='n')} AS acc FROM c),
+f AS (SELECT *, {z.format(a='2 * p0 * r0', b='(p0 + r0)')} AS f0, {z.format(a='2 * p1 * r1', b='(p1 + r1)')} AS f1 FROM k)"""
+    return {
+        "apply_threshold": sc,
+        "accuracy_score": f"""SELECT count(*) AS rows, count(*) FILTER (WHERE prediction = truth) AS correct,
+            CASE WHEN count(*) = 0 THEN NULL
+                 ELSE CAST(count(*) FILTER (WHERE prediction = truth) AS DOUBLE) / count(*) END AS accuracy
+            FROM ({sc})""",
+        "confusion_matrix": f"""WITH c AS ({counts})
+            SELECT 0 AS truth, 0 AS prediction, tn AS count FROM c UNION ALL SELECT 0, 1, fp FROM c
+            UNION ALL SELECT 1, 0, fn FROM c UNION ALL SELECT 1, 1, tp FROM c""",
+        "classification_report": per_class + """
+            SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+            UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+            UNION ALL SELECT 'micro', acc, acc, acc, n FROM f
+            UNION ALL SELECT 'macro', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+            UNION ALL SELECT 'weighted', CASE WHEN n = 0 THEN 0.0 ELSE (p0 * s0 + p1 * s1) / n END,
+                             CASE WHEN n = 0 THEN 0.0 ELSE (r0 * s0 + r1 * s1) / n END,
+                             CASE WHEN n = 0 THEN 0.0 ELSE (f0 * s0 + f1 * s1) / n END, n FROM f""",
+        "confusion_statistics": f"""WITH c AS (SELECT CAST(n AS DOUBLE) n, CAST(tp AS DOUBLE) tp, CAST(fp AS DOUBLE) fp,
+                                              CAST(tn AS DOUBLE) tn, CAST(fn AS DOUBLE) fn FROM ({counts})),
+            k AS (SELECT *, CASE WHEN n > 0 THEN (tp + tn) / n END AS acc,
+                         CASE WHEN n > 0 THEN ((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp)) / (n * n) END AS pe,
+                         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sens,
+                         CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS spec FROM c)
+            SELECT acc AS accuracy, CASE WHEN pe <> 1 THEN (acc - pe) / (1 - pe) END AS kappa,
+                   sens AS sensitivity, spec AS specificity,
+                   CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS ppv,
+                   CASE WHEN tn + fn > 0 THEN tn / (tn + fn) END AS npv,
+                   (sens + spec) / 2 AS balanced_accuracy FROM k""",
+        "roc_curve": f"""WITH s AS ({sc}),
+            t AS (SELECT count(*) FILTER (WHERE truth = 1) AS P, count(*) FILTER (WHERE truth = 0) AS N FROM s)
+            SELECT d.score AS threshold,
+                   CASE WHEN t.P > 0 AND t.N > 0 THEN
+                     CAST((SELECT count(*) FROM s WHERE truth = 1 AND score >= d.score) AS DOUBLE) / t.P END AS tpr,
+                   CASE WHEN t.P > 0 AND t.N > 0 THEN
+                     CAST((SELECT count(*) FROM s WHERE truth = 0 AND score >= d.score) AS DOUBLE) / t.N END AS fpr
+            FROM (SELECT DISTINCT score FROM s) d, t""",
+        "roc_auc": f"""WITH s AS ({sc}),
+            pos AS (SELECT score FROM s WHERE truth = 1), neg AS (SELECT score FROM s WHERE truth = 0)
+            SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0 THEN
+                     (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END)
+                      FROM pos p, neg n) / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc""",
+        "baseline_comparison": f"""SELECT avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END) AS model_accuracy,
+              avg(CASE WHEN truth = 0 THEN 1.0 ELSE 0.0 END) AS baseline_accuracy,
+              avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END)
+                - avg(CASE WHEN truth = 0 THEN 1.0 ELSE 0.0 END) AS gain FROM ({sc})""",
+        "score_histogram": f"""WITH b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)),
+            c AS (SELECT CAST(least(floor(score * 20) + 1, 20) AS INTEGER) AS bin, count(*) AS n FROM ({sc}) GROUP BY 1)
+            SELECT b.bin, (b.bin - 1) / 20.0 AS lower, b.bin / 20.0 AS upper, coalesce(c.n, 0) AS devices
+            FROM b LEFT JOIN c ON c.bin = b.bin""",
+        "assign_groups": f"""SELECT device_id, score,
+              CAST(CASE WHEN score >= 0.7 THEN 2 WHEN score >= 0.4 THEN 1 ELSE 0 END AS INTEGER) AS "group"
+              FROM ({sc})""",
+    }

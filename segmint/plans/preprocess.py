@@ -207,3 +207,49 @@ def fit_preprocessing(training: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG,
     if OUTLIER_FLAG in out.columns:
         out = out.where(~F.col(OUTLIER_FLAG))
     return model, preprocessed_columns(out, cfg)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Functions of the training table's reference SQL that state in SQL what the
+# query of the same name returns.
+
+def _levels_sql(t: str) -> str:
+    return f"(SELECT list_sort(list_distinct(list(visitor_type))) FROM ({t}))"
+
+
+def encode_visitor_type_sql(t: str) -> str:
+    return f"""SELECT device_id, visitor_type,
+        CAST(list_position({_levels_sql(t)}, visitor_type) - 1 AS DOUBLE) AS visitor_type_index FROM ({t})"""
+
+
+def handle_missing_sql(t: str, cfg: ShopConfig = DEFAULT_CONFIG) -> str:
+    cols = ", ".join(f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}" for c in numeric_features(cfg))
+    return f"SELECT device_id, {cols}, visitor_type, retained FROM ({t})"
+
+
+def outlier_input_sql(t: str, cfg: ShopConfig = DEFAULT_CONFIG) -> str:
+    cols = ", ".join(f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}" for c in numeric_features(cfg))
+    return f"""SELECT device_id, {cols}, retained,
+        CAST(coalesce(list_position({_levels_sql(t)}, visitor_type) - 1, 0) AS DOUBLE) AS visitor_type FROM ({t})"""
+
+
+def remove_outliers_sql(t: str, cfg: ShopConfig = DEFAULT_CONFIG, z: float = 3.0) -> str:
+    cols = tested_columns(cfg)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in cols)
+    out = " OR ".join(f"(s_{c} > 0 AND abs(x.{c} - m_{c}) > {z} * s_{c})" for c in cols)
+    keep = ", ".join(f"x.{c}" for c in ["device_id"] + numeric_features(cfg) + ["retained", CATEGORY])
+    return f"""WITH x AS ({outlier_input_sql(t, cfg)}), st AS (SELECT {stats} FROM x)
+        SELECT {keep} FROM x, st WHERE NOT ({out})"""
+
+
+def first_party_ratio_sql(t: str, cfg: ShopConfig = DEFAULT_CONFIG) -> str:
+    return f"""SELECT device_id,
+        coalesce(CASE WHEN cat_total <> 0 THEN first_party_views / cat_total END, 0.0) AS tt_ratio
+        FROM ({remove_outliers_sql(t, cfg)})"""
+
+
+def preprocess_training_sql(t: str, cfg: ShopConfig = DEFAULT_CONFIG) -> str:
+    cols = ", ".join(kept_features(cfg))
+    return f"""SELECT device_id, retained, {cols},
+        coalesce(CASE WHEN cat_total <> 0 THEN first_party_views / cat_total END, 0.0) AS tt_ratio
+        FROM ({remove_outliers_sql(t, cfg)})"""

@@ -164,3 +164,112 @@ def feature_screening(missing: DataFrame, corr: DataFrame, cols: list[str],
                     "best_partner", "best_abs_r",
                     (F.coalesce(F.col("null_share"), F.lit(0.0)) > F.lit(max_null)).alias("mostly_missing"),
                     F.coalesce(F.col("best_abs_r") > F.lit(max_corr), F.lit(False)).alias("correlated"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Functions of a table's reference SQL that state in SQL what the profile
+# query of the same name returns.
+
+def _long_sql(t: str, cols: list[str], ids: list[str] = (), nulls: bool = False) -> str:
+    inner = f"SELECT {', '.join(list(ids) + [f'CAST({c} AS DOUBLE) AS {c}' for c in cols])} FROM ({t})"
+    keep = " INCLUDE NULLS" if nulls else ""
+    return f"SELECT * FROM ({inner}) UNPIVOT{keep} (value FOR column_name IN ({', '.join(cols)}))"
+
+
+def _long_all_sql(t: str, cols: list[str], ids: list[str] = ()) -> str:
+    return _long_sql(t, cols, ids, nulls=True)
+
+
+def describe_columns_sql(t: str, cols: list[str]) -> str:
+    return f"""SELECT column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev,
+        min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+        quantile_cont(value, 0.75) AS q75, max(value) AS max
+        FROM ({_long_all_sql(t, cols)}) GROUP BY column_name"""
+
+
+def missing_report_sql(t: str, cols: list[str]) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in cols)
+    return f"""WITH n AS (SELECT count(*) AS n FROM ({t})),
+        u AS (UNPIVOT (SELECT {counts} FROM ({t})) ON {', '.join(cols)} INTO NAME column_name VALUE null_count)
+        SELECT column_name, null_count, CASE WHEN n = 0 THEN 0.0 ELSE CAST(null_count AS DOUBLE) / n END AS null_share
+        FROM u, n"""
+
+
+def missing_patterns_sql(t: str, cols: list[str]) -> str:
+    names = sorted(cols)
+    pattern = "concat_ws(',', " + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in names) + ")"
+    width = " + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in names)
+    return f"""SELECT {pattern} AS pattern, CAST({width} AS INTEGER) AS null_columns, count(*) AS rows
+        FROM ({t}) GROUP BY 1, 2"""
+
+
+def _with_stats_sql(t: str, cols: list[str], ids: list[str]) -> str:
+    return f"""WITH l AS ({_long_all_sql(t, cols, ids)}),
+        st AS (SELECT column_name, avg(value) AS mean, stddev_pop(value) AS stddev_pop FROM l GROUP BY column_name)"""
+
+
+def outlier_report_sql(t: str, cols: list[str], z: float = 3.0) -> str:
+    return _with_stats_sql(t, cols, []) + f"""
+        SELECT l.column_name, min(st.mean) AS mean, min(st.stddev_pop) AS stddev_pop,
+               count(*) FILTER (WHERE st.stddev_pop > 0 AND abs(l.value - st.mean) > {z} * st.stddev_pop)
+                 AS outlier_rows
+        FROM l JOIN st ON st.column_name = l.column_name GROUP BY l.column_name"""
+
+
+def zscores_sql(t: str, cols: list[str]) -> str:
+    return _with_stats_sql(t, cols, ["device_id"]) + """
+        SELECT l.device_id, l.column_name, l.value,
+               CASE WHEN st.stddev_pop > 0 THEN abs(l.value - st.mean) / st.stddev_pop END AS z
+        FROM l JOIN st ON st.column_name = l.column_name"""
+
+
+def class_balance_sql(t: str) -> str:
+    return f"""SELECT retained, count(*) AS devices, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM ({t})) AS share
+        FROM ({t}) GROUP BY retained"""
+
+
+def summary_by_label_sql(t: str, cols: list[str]) -> str:
+    return f"""SELECT CAST(retained AS INTEGER) AS retained, column_name, min(value) AS min,
+        quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, avg(value) AS mean,
+        quantile_cont(value, 0.75) AS q75, max(value) AS max
+        FROM ({_long_all_sql(t, cols, ['retained'])}) GROUP BY retained, column_name"""
+
+
+def box_statistics_sql(t: str, cols: list[str]) -> str:
+    return f"""WITH l AS ({_long_sql(t, cols)}),
+        q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+              FROM l GROUP BY column_name)
+        SELECT q.column_name, q.q1, q.q3, q.q3 - q.q1 AS iqr,
+               min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1))
+                 AS lower_whisker,
+               max(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1))
+                 AS upper_whisker,
+               count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS beyond
+        FROM l JOIN q ON q.column_name = l.column_name GROUP BY q.column_name, q.q1, q.q3"""
+
+
+def correlation_matrix_sql(t: str, cols: list[str]) -> str:
+    return f"""WITH l AS ({_long_all_sql(t, cols, ['device_id'])}),
+        st AS (SELECT column_name, stddev_pop(value) AS s FROM l GROUP BY column_name)
+        SELECT a.column_name AS column_a, b.column_name AS column_b,
+               CASE WHEN sa.s > 0 AND sb.s > 0 THEN
+                 CASE WHEN a.column_name = b.column_name THEN 1.0 ELSE corr(a.value, b.value) END END AS r
+        FROM l a JOIN l b ON a.device_id = b.device_id
+        JOIN st sa ON sa.column_name = a.column_name JOIN st sb ON sb.column_name = b.column_name
+        GROUP BY a.column_name, b.column_name, sa.s, sb.s"""
+
+
+def feature_screening_sql(raw: str, outlier_input: str, cols: list[str],
+                          max_null: float = 0.8, max_corr: float = 0.9) -> str:
+    raw_cols = [c for c in cols]
+    return f"""WITH m AS ({missing_report_sql(raw, raw_cols)}),
+        c AS ({correlation_matrix_sql(outlier_input, cols)}),
+        best AS (
+          SELECT column_a AS column_name, arg_min(column_b, (-abs(r), column_b)) AS best_partner,
+                 max(abs(r)) AS best_abs_r
+          FROM c WHERE column_a <> column_b AND r IS NOT NULL GROUP BY column_a),
+        names AS (SELECT unnest([{', '.join(repr(c) for c in cols)}]) AS column_name)
+        SELECT n.column_name, coalesce(m.null_share, 0.0) AS null_share, b.best_partner, b.best_abs_r,
+               coalesce(m.null_share, 0.0) > {max_null} AS mostly_missing,
+               coalesce(b.best_abs_r > {max_corr}, false) AS correlated
+        FROM names n LEFT JOIN m ON m.column_name = n.column_name LEFT JOIN best b ON b.column_name = n.column_name"""
