@@ -66,11 +66,10 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position",
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row.
+    """Attach the columns of a one-row aggregate to every row as typed literals.
 
-    An equi-join on a constant key with a broadcast one-row side: no
-    shuffle of ``df`` and no Cartesian product.
+    The aggregate runs as its own small job and only its handful of values
+    reach the driver; ``df`` is neither shuffled nor joined.
     """
-    key = "_one"
-    right = one_row.withColumn(key, F.lit(1))
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(right), key).drop(key)
+    row = one_row.collect()[0]
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in one_row.schema.fields])
