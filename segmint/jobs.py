@@ -439,6 +439,12 @@ def training_csv_schema() -> T.StructType:
     return T.StructType(fields)
 
 
+def forget_models() -> None:
+    """Drop the record of trained models (they are retrained on next use)."""
+    with _MODEL_LOCK:
+        _MODELS.clear()
+
+
 def _model_key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir, name)
 
