@@ -11,6 +11,21 @@ from segmint.functions.platforms import web_platform
 from segmint.functions.time import hit_micros, instant, local_date
 
 
+def hit_arrays(fields: dict[str, str]) -> F.Column:
+    """The session's hits reduced to the named fields (name -> path inside a hit).
+
+    Field extraction from the hits array (``hits.time``) lets Parquet read
+    only those leaves; exploding or mapping over whole hits would read every
+    field of every hit.
+    """
+    return F.arrays_zip(*[F.col(f"hits.{path}").alias(name) for name, path in fields.items()])
+
+
+def explode_hits(web: DataFrame, fields: dict[str, str], keep: list) -> DataFrame:
+    """One row per hit with the ``keep`` session columns and a struct ``h`` of the named fields."""
+    return web.select(*keep, F.explode(hit_arrays(fields)).alias("h"))
+
+
 def app_event_params(app: DataFrame) -> DataFrame:
     """One row per element of ``event_params``, with its event's columns.
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import anonymous_to_null, custom_dimension
 from segmint.functions.time import hit_micros, local_wallclock
+from segmint.operators.flatten import explode_hits
 
 STATE_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
@@ -37,7 +38,8 @@ def activity_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONF
     a = app.select(F.col("user_pseudo_id").alias("device_id"),
                    anonymous_to_null(F.col("user_id")).alias("account_id"),
                    F.col("event_timestamp").alias("micros"))
-    hits = web.select("fullVisitorId", "visitStartTime", F.explode("hits").alias("h"))
+    hits = explode_hits(web, {"time": "time", "dataSource": "dataSource", "customDimensions": "customDimensions"},
+                        ["fullVisitorId", "visitStartTime"])
     w = (hits.where(F.col("h.dataSource").isNotNull() & (F.col("h.dataSource") != F.lit("app")))
              .select(F.col("fullVisitorId").alias("device_id"),
                      anonymous_to_null(custom_dimension(F.col("h.customDimensions"), cfg.account_dimension))

@@ -19,6 +19,7 @@ from segmint.functions.platforms import (
     PLATFORM_PREFIX, platform_counts, web_platform, web_platform_by_flag,
 )
 from segmint.functions.time import hit_micros, instant, local_date, parse_yyyymmdd
+from segmint.operators.flatten import explode_hits, hit_arrays
 
 _KEY = ["date", "device_id"]
 
@@ -33,11 +34,12 @@ def _app_items(app: DataFrame, event_name: str, extra: list[Column] | None = Non
                        *(extra or [])))
 
 
-def _web_session_rows(web: DataFrame) -> DataFrame:
+def _web_session_rows(web: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Session key columns and the hits reduced to ``fields``."""
     return web.select(parse_yyyymmdd(F.col("date")).alias("date"),
                       F.col("fullVisitorId").alias("device_id"),
                       web_platform(F.col("device")).alias("platform"),
-                      "visitStartTime", "hits")
+                      "visitStartTime", hit_arrays(fields).alias("hits"))
 
 
 def _platform_table(items: DataFrame, suffix: str) -> DataFrame:
@@ -49,17 +51,20 @@ def _platform_table(items: DataFrame, suffix: str) -> DataFrame:
 def add_to_cart_features(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct add-to-cart events per platform (android/ios/mobile/desktop_cart)."""
     a = _app_items(app, "add_to_cart")
-    hits = (_web_session_rows(web)
+    hits = (_web_session_rows(web, {"time": "time", "action": "eventInfo.eventAction"})
             .select(*_KEY, "platform", "visitStartTime", F.explode("hits").alias("h"))
-            .where(F.col("h.eventInfo.eventAction") == F.lit(cfg.web_cart_action))
+            .where(F.col("h.action") == F.lit(cfg.web_cart_action))
             .select(*_KEY, "platform", hit_micros(F.col("visitStartTime"), F.col("h.time")).alias("item")))
     return _platform_table(a.unionByName(hits), "cart")
 
 
+_SEARCH_FIELDS = {"category": "eventInfo.eventCategory", "action": "eventInfo.eventAction", "source": "dataSource"}
+
+
 def _web_search_hit(h: Column, cfg: ShopConfig) -> Column:
-    return ((h["eventInfo"]["eventCategory"] == F.lit(cfg.web_search_category))
-            & (h["eventInfo"]["eventAction"] == F.lit(cfg.web_search_action))
-            & h["dataSource"].isNotNull() & (h["dataSource"] != F.lit("app")))
+    return ((h["category"] == F.lit(cfg.web_search_category))
+            & (h["action"] == F.lit(cfg.web_search_action))
+            & h["source"].isNotNull() & (h["source"] != F.lit("app")))
 
 
 def app_search_items(app: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def app_search_items(app: DataFrame) -> DataFrame:
 
 def web_search_sessions(web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """Web sessions with at least one non-app search hit; the session start is the item."""
-    return (_web_session_rows(web)
+    return (_web_session_rows(web, _SEARCH_FIELDS)
             .where(F.exists(F.col("hits"), lambda h: _web_search_hit(h, cfg)))
             .select(*_KEY, "platform", F.col("visitStartTime").alias("item")))
 
@@ -85,7 +90,7 @@ def search_features(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CO
 def impression_features(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct impression events and web hits with an impression product, per platform."""
     a = _app_items(app, "product_impression")
-    hits = (_web_session_rows(web)
+    hits = (_web_session_rows(web, {"time": "time", "product": "product"})
             .select(*_KEY, "platform", "visitStartTime", F.explode("hits").alias("h"))
             .where(F.exists(F.col("h.product"), lambda p: p["isImpression"]))
             .select(*_KEY, "platform", hit_micros(F.col("visitStartTime"), F.col("h.time")).alias("item")))
@@ -156,7 +161,7 @@ def fast_delivery_features(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEF
         F.coalesce(F.col("hits"), F.array()), F.lit(0).cast("long"),
         lambda acc, h: acc + F.aggregate(F.coalesce(h["product"], F.array()), F.lit(0).cast("long"),
                                          lambda a2, p: a2 + _two_hour(p)))
-    web_counts = (_web_session_rows(web).select(*_KEY, "platform", per_session.alias("n"))
+    web_counts = (_web_session_rows(web, {"product": "product"}).select(*_KEY, "platform", per_session.alias("n"))
                   .where(F.col("n") > 0)
                   .groupBy(*_KEY)
                   .agg(*[F.sum(F.when(F.col("platform") == F.lit(p), F.col("n")).otherwise(0))
@@ -192,7 +197,7 @@ def _view_candidates(app: DataFrame, web: DataFrame, cfg: ShopConfig) -> DataFra
                     F.col("device.operating_system").alias("platform"),
                     param_string(F.col("event_params"), "spid").alias("product_ref"),
                     F.lit("app").alias("ref_kind")))
-    w = (web.select("fullVisitorId", "visitStartTime", "device", F.explode("hits").alias("h"))
+    w = (explode_hits(web, {"time": "time", "product": "product"}, ["fullVisitorId", "visitStartTime", "device"])
             .select(local_date(hit_micros(F.col("visitStartTime"), F.col("h.time")), cfg.utc_offset_hours)
                     .alias("date"),
                     F.timestamp_seconds(F.col("visitStartTime")).alias("ts"),
@@ -279,7 +284,7 @@ def device_period_summary(app: DataFrame, web: DataFrame, coupons: DataFrame, ru
         "search")
     app_cart = _app_items(app, "add_to_cart").select("device_id", "platform",
                                                      F.struct("date", "item").alias("item"))
-    web_cart = (web.where(F.exists("hits", lambda h: h["eventInfo"]["eventAction"] == F.lit(cfg.web_cart_action)))
+    web_cart = (web.where(F.exists(F.col("hits.eventInfo.eventAction"), lambda a: a == F.lit(cfg.web_cart_action)))
                    .select(F.col("fullVisitorId").alias("device_id"), web_platform(F.col("device")).alias("platform"),
                            F.struct(F.lit(None).cast("date").alias("date"), F.col("visitStartTime").alias("item"))
                            .alias("item")))

@@ -13,6 +13,7 @@ from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import anonymous_to_null, custom_dimension
 from segmint.functions.platforms import web_platform
 from segmint.functions.time import parse_yyyymmdd
+from segmint.operators.flatten import hit_arrays
 
 
 def _keep_pairs(pairs: DataFrame, device: str, max_ids: int) -> DataFrame:
@@ -37,7 +38,9 @@ def app_identity(app: DataFrame, max_ids: int = 3) -> DataFrame:
 def web_identity(web: DataFrame, max_ids: int = 3, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """First record per (visitor, account) from hit dimension 1, visitors with at most ``max_ids`` pairs."""
     hits = web.select("fullVisitorId", parse_yyyymmdd(F.col("date")).alias("date"),
-                      web_platform(F.col("device")).alias("_web"), F.explode("hits").alias("h"))
+                      web_platform(F.col("device")).alias("_web"),
+                      F.explode(hit_arrays({"dataSource": "dataSource", "customDimensions": "customDimensions"}))
+                      .alias("h"))
     cat = F.when(F.col("h.dataSource") == F.lit("app"), F.lit("app")).otherwise(F.col("_web"))
     rows = (hits.select(F.col("fullVisitorId").alias("device_id"), "date", cat.alias("category"),
                         anonymous_to_null(custom_dimension(F.col("h.customDimensions"), cfg.account_dimension))
