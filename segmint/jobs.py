@@ -495,6 +495,11 @@ def run_daily_scoring(spark: SparkSession, data_dir: str, run_date: _dt.date = C
                       F.col("prediction").cast("int"), "outlier")
 
 
+def run_send_groups(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
+    """Send list of one day's scored new devices: push id and group by probability cutoffs 0.4 / 0.7."""
+    return evaluate.send_groups(run_daily_scoring(spark, data_dir, run_date), (0.4, 0.7))
+
+
 def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     s = models.split_random(_preprocessed(spark, data_dir), 42, 0.2)
     return s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "test").drop("split")

@@ -163,6 +163,16 @@ def score_histogram(scored: DataFrame, bins: int = 20, score: str = "score") ->
                          F.coalesce(F.col("devices"), F.lit(0)).cast("long").alias("devices")))
 
 
+def send_groups(scored: DataFrame, cutoffs: tuple[float, float], score: str = "probability") -> DataFrame:
+    """Send list from scored devices: push id and group 2 / 1 / 0 by score cutoffs.
+
+    Devices without a push id cannot be reached and are left out.
+    """
+    low, high = cutoffs
+    g = (F.when(F.col(score) >= F.lit(high), 2).when(F.col(score) >= F.lit(low), 1).otherwise(0)).cast("int")
+    return scored.where(F.col("push_id").isNotNull()).select(F.col("push_id").alias("device_id"), g.alias("_group"))
+
+
 def assign_groups(scored: DataFrame, cutoffs: tuple[float, float], score: str = "score") -> DataFrame:
     """Send group 2 at or above the high cutoff, 1 at or above the low one, else 0."""
     low, high = cutoffs

@@ -39,6 +39,23 @@ def scan_dates(df: DataFrame, column: str, start: _dt.date | None = None,
     return df
 
 
+def scan_shards(spark: SparkSession, root: str, prefix: str, start: _dt.date, end: _dt.date,
+                schema: T.StructType | None = None) -> DataFrame:
+    """Read a family of daily shard folders ``<root>/<prefix>_yyyyMMdd`` for days in [start, end].
+
+    Only the shards of the range are listed and read (one brace glob), and
+    each row carries ``shard_date`` taken from its folder name.
+    """
+    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    if not days:
+        raise ValueError("empty shard range")
+    glob = f"{root.rstrip('/')}/{prefix}_{{{','.join(d.strftime('%Y%m%d') for d in days)}}}"
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(glob)
+    suffix = F.regexp_extract(F.col("_metadata.file_path"), rf"{prefix}_(\d{{8}})/", 1)
+    return df.withColumn("shard_date", F.to_date(suffix, "yyyyMMdd"))
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """Lazy handles on every input table of one data folder."""
