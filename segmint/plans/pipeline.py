@@ -14,6 +14,7 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.plans import cohort, features, identity, labels, purchases, screens
@@ -50,36 +51,61 @@ class ShopPipeline:
                 built[name] = self.path(name)
             return self.spark.read.parquet(built[name])
 
+    # ------------------------------------------------------------ slim app log
+    def feature_param_keys(self) -> list[str]:
+        """Event parameter keys that some feature looks up."""
+        return ["keyword", "spid", "coupon", "method", self.cfg.android_screen_key, self.cfg.ios_screen_key]
+
+    def app_events(self) -> DataFrame:
+        """The app log with the same schema, its parameter arrays cut to the keys features use.
+
+        Parameters such as session ids and engagement times make up most of
+        the log's bytes and no feature reads them; one scan writes this copy
+        and every feature then reads the narrower table. An event whose
+        parameters are all unused keeps its first one, so tests for
+        "has parameters" are unchanged; user properties keep the push id.
+        """
+        keys = self.feature_param_keys()
+
+        def build() -> DataFrame:
+            raw = self.tables.app_events
+            used = F.filter("event_params", lambda p: p["key"].isin(*keys))
+            params = F.when(F.size(used) > 0, used).otherwise(F.slice(F.col("event_params"), 1, 1))
+            push = F.filter("user_properties", lambda p: p["key"] == F.lit("device_id"))
+            return raw.withColumn("event_params", params).withColumn("user_properties", push)
+
+        return self.table("app_events_slim", build)
+
     # ------------------------------------------------------------ features
     def product_views(self) -> DataFrame:
         t = self.tables
         return self.table("product_views", lambda: features.product_views(
-            t.app_events, t.web_sessions, t.products, self.cfg))
+            self.app_events(), t.web_sessions, t.products, self.cfg))
 
     def add_to_cart_features(self) -> DataFrame:
         t = self.tables
         return self.table("add_to_cart_features", lambda: features.add_to_cart_features(
-            t.app_events, t.web_sessions, self.cfg))
+            self.app_events(), t.web_sessions, self.cfg))
 
     def search_features(self) -> DataFrame:
         t = self.tables
         return self.table("search_features", lambda: features.search_features(
-            t.app_events, t.web_sessions, self.cfg))
+            self.app_events(), t.web_sessions, self.cfg))
 
     def coupon_features(self) -> DataFrame:
         t = self.tables
         return self.table("coupon_features", lambda: features.coupon_features(
-            t.app_events, t.coupons, t.coupon_rules, self.cfg))
+            self.app_events(), t.coupons, t.coupon_rules, self.cfg))
 
     def urban_features(self) -> DataFrame:
         t = self.tables
         return self.table("urban_features", lambda: features.urban_features(
-            t.app_events, t.web_sessions, self.cfg))
+            self.app_events(), t.web_sessions, self.cfg))
 
     def fast_delivery_features(self) -> DataFrame:
         t = self.tables
         return self.table("fast_delivery_features", lambda: features.fast_delivery_features(
-            t.app_events, t.web_sessions, self.cfg))
+            self.app_events(), t.web_sessions, self.cfg))
 
     def category_view_features(self) -> DataFrame:
         return self.table("category_view_features", lambda: features.category_view_features(
@@ -100,7 +126,7 @@ class ShopPipeline:
     def screen_view_features(self) -> DataFrame:
         t = self.tables
         return self.table("screen_view_features", lambda: screens.screen_view_features(
-            t.app_events, t.web_pages, self.cfg))
+            self.app_events(), t.web_pages, self.cfg))
 
     def feature_tables(self) -> cohort.FeatureTables:
         return cohort.FeatureTables(
@@ -112,7 +138,7 @@ class ShopPipeline:
 
     # ------------------------------------------------------------ identity
     def app_identity(self) -> DataFrame:
-        return self.table("app_identity", lambda: identity.app_identity(self.tables.app_events))
+        return self.table("app_identity", lambda: identity.app_identity(self.app_events()))
 
     def web_identity(self) -> DataFrame:
         return self.table("web_identity", lambda: identity.web_identity(
@@ -137,7 +163,7 @@ class ShopPipeline:
     def device_access_spans(self) -> DataFrame:
         t = self.tables
         return self.table("device_access_spans", lambda: labels.device_access_spans(
-            t.app_events, t.web_sessions, self.cfg))
+            self.app_events(), t.web_sessions, self.cfg))
 
     def account_access(self) -> DataFrame:
         return self.table("account_access", lambda: labels.account_access(
@@ -168,4 +194,4 @@ class ShopPipeline:
     def scoring_set(self, run_date: _dt.date | None = None) -> DataFrame:
         run_date = run_date or self.cfg.scoring_date
         return self.table(f"scoring_set_{run_date:%Y%m%d}", lambda: cohort.scoring_set(
-            self.device_labels(), self.feature_tables(), self.tables.app_events, run_date, self.cfg))
+            self.device_labels(), self.feature_tables(), self.app_events(), run_date, self.cfg))
