@@ -112,12 +112,16 @@ def combine(prep: PipelineModel, classifier: PipelineModel) -> PipelineModel:
     return PipelineModel(stages=list(prep.stages) + list(classifier.stages))
 
 
-def fit_many(jobs: list, parallelism: int = 32) -> list:
+def fit_many(jobs: list, parallelism: int | None = None) -> list:
     """Run independent fits concurrently; each job is a zero-argument callable.
 
-    Small fits are bound by job latency rather than by executor cores, so
-    submitting many at once keeps the cluster busy.
+    Small fits are bound by job latency, so several run side by side; by
+    default as many as the cluster has cores (more only oversubscribes them).
     """
+    if parallelism is None:
+        from pyspark import SparkContext
+        sc = SparkContext._active_spark_context
+        parallelism = sc.defaultParallelism if sc is not None else 8
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         return list(pool.map(lambda f: f(), jobs))
 
@@ -151,7 +155,7 @@ def _log_loss_per_round(model, rows: DataFrame) -> list[float]:
 
 
 def cross_validate(train: DataFrame, folds: DataFrame, rounds: int = 100, depth: int = 9,
-                   cfg: ShopConfig = DEFAULT_CONFIG, parallelism: int = 32) -> DataFrame:
+                   cfg: ShopConfig = DEFAULT_CONFIG, parallelism: int | None = None) -> DataFrame:
     """Per-fold hold-out accuracy of boosted trees fitted on the other folds."""
     data = train.join(folds.select(ID, "fold"), ID).cache()
     k = [r[0] for r in data.select("fold").distinct().orderBy("fold").collect()]
@@ -171,7 +175,7 @@ def cross_validate(train: DataFrame, folds: DataFrame, rounds: int = 100, depth:
 
 def grid_search(train: DataFrame, folds: DataFrame, rounds: tuple[int, ...] = (100, 150),
                 depths: tuple[int, ...] = (3, 5, 7, 9), cfg: ShopConfig = DEFAULT_CONFIG,
-                parallelism: int = 32) -> DataFrame:
+                parallelism: int | None = None) -> DataFrame:
     """Mean held-out log loss of every (rounds, depth) over the folds; smallest is chosen.
 
     One fit per (depth, fold) with the largest round count: the losses at
