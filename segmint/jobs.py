@@ -37,6 +37,11 @@ def _p(spark: SparkSession, data_dir: str) -> ShopPipeline:
     return ShopPipeline(spark, data_dir, CFG)
 
 
+def _cohort_p(spark: SparkSession, data_dir: str) -> ShopPipeline:
+    """Pipeline for jobs that build every feature table: features read one narrow copy of the app log."""
+    return ShopPipeline(spark, data_dir, CFG, narrow_app_log=True)
+
+
 def _t(spark: SparkSession, data_dir: str) -> ShopTables:
     return ShopTables(spark, data_dir)
 
@@ -104,18 +109,18 @@ def run_device_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every feature table, write the 46-column training table and its CSV export."""
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
     p.training_csv()
     return p.training_set()
 
 
 def run_scoring_set(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
-    return _p(spark, data_dir).scoring_set(run_date)
+    return _cohort_p(spark, data_dir).scoring_set(run_date)
 
 
 def run_retention_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     from segmint.plans.cohort import retention_by_platform
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
     return retention_by_platform(p.training_set(), p.search_features(), p.device_labels())
 
 
@@ -263,7 +268,7 @@ def run_device_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stand-in scores and evaluation
 
 def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.stand_in_scores(_p(spark, data_dir).training_set(), 0.35, True)
+    return evaluate.stand_in_scores(_cohort_p(spark, data_dir).training_set(), 0.35, True)
 
 
 def run_apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +314,7 @@ def run_assign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing and profiling
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _p(spark, data_dir).training_set()
+    return _cohort_p(spark, data_dir).training_set()
 
 
 def run_encode_visitor_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +335,7 @@ def run_first_party_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocessed cohort; the fitted preprocessing is saved beside it."""
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
 
     def build():
         model, rows = preprocess.fit_preprocessing(p.training_set(), CFG)
@@ -451,7 +456,7 @@ def _model_key(spark: SparkSession, data_dir: str, name: str) -> tuple:
 
 def production_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     """Train (once per application) and save the production model; return its path and test scores."""
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
     path = p.path("models/retention")
     with _MODEL_LOCK:
         key = _model_key(spark, data_dir, "production")
@@ -480,7 +485,7 @@ def run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_scoring(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
     """Score one day's new devices with the saved model; replace that day's predictions only."""
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
     path, _ = production_model(spark, data_dir)
     model = PipelineModel.load(path)
     rows = p.scoring_set(run_date)
@@ -568,7 +573,7 @@ def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
     path, _ = production_model(spark, data_dir)
     later = p.training_set(_dt.date(2026, 4, 1), _dt.date(2026, 5, 1))
     scored = models.score_with_saved(PipelineModel.load(path), later)
@@ -577,7 +582,7 @@ def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the default, with-outliers and tuned boosted trees."""
-    p = _p(spark, data_dir)
+    p = _cohort_p(spark, data_dir)
     _, default_scores = production_model(spark, data_dir)
 
     def with_outliers():

@@ -26,10 +26,12 @@ _LOCK = threading.RLock()
 
 
 class ShopPipeline:
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: ShopConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: ShopConfig = DEFAULT_CONFIG,
+                 narrow_app_log: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
+        self.narrow_app_log = narrow_app_log
         self.tables = ShopTables(spark, data_dir)
         self.root = job_dir(spark, data_dir)
         self._key = (spark.sparkContext.applicationId, data_dir, cfg)
@@ -57,14 +59,19 @@ class ShopPipeline:
         return ["keyword", "spid", "coupon", "method", self.cfg.android_screen_key, self.cfg.ios_screen_key]
 
     def app_events(self) -> DataFrame:
-        """The app log with the same schema, its parameter arrays cut to the keys features use.
-
-        Parameters such as session ids and engagement times make up most of
-        the log's bytes and no feature reads them; one scan writes this copy
-        and every feature then reads the narrower table. An event whose
-        parameters are all unused keeps its first one, so tests for
-        "has parameters" are unchanged; user properties keep the push id.
+        """The app log the features read.
+
+        With ``narrow_app_log`` (used when one run builds every feature, as
+        the cohort does) this is a copy with the same schema whose parameter
+        arrays are cut to the keys features use: session ids and engagement
+        times make up most of the log's bytes and no feature reads them, so
+        one scan writes the copy and each feature then reads the narrower
+        table. An event whose parameters are all unused keeps its first one,
+        so tests for "has parameters" are unchanged; user properties keep the
+        push id. A job that builds a single feature reads the log directly.
         """
+        if not self.narrow_app_log:
+            return self.tables.app_events
         keys = self.feature_param_keys()
 
         def build() -> DataFrame:
