@@ -18,13 +18,16 @@ from pyspark.sql import types as T
 
 from segmint.config import DEFAULT_CONFIG
 from segmint.operators import flatten
+from segmint.operators.ordering import attach_scalars
 from segmint.plans import (
     access_state, audience, evaluate, features, identity, labels, models, preprocess, profile, purchases,
     screens,
 )
 from segmint.plans.cohort import feature_columns
 from segmint.plans.pipeline import ShopPipeline
-from segmint.sources.sinks import write_day, write_id_log, write_json_lines
+from segmint.sources.sinks import (
+    latest_version, new_version, publish, replace_table, write_day, write_id_log, write_json_lines,
+)
 from segmint.sources.tables import ShopTables, read_csv, read_id_log, read_table
 from segmint.streaming.access_stream import read_state, run_access_stream
 
@@ -37,11 +40,6 @@ def _p(spark: SparkSession, data_dir: str) -> ShopPipeline:
     return ShopPipeline(spark, data_dir, CFG)
 
 
-def _cohort_p(spark: SparkSession, data_dir: str) -> ShopPipeline:
-    """Pipeline for jobs that build every feature table: features read one narrow copy of the app log."""
-    return ShopPipeline(spark, data_dir, CFG, narrow_app_log=True)
-
-
 def _t(spark: SparkSession, data_dir: str) -> ShopTables:
     return ShopTables(spark, data_dir)
 
@@ -71,16 +69,21 @@ def run_campaign_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activate every customer: payloads with segment 'active' and an id log."""
     p = _p(spark, data_dir)
     customers = read_table(spark, data_dir, "customers")
-    write_id_log(customers, "id", p.path("activation_log"))
+    log = new_version(p.path("activation_log"))
+    write_id_log(customers, "id", log)
+    publish(spark, log)
     return audience.activate_customers(customers, CFG.payload_size)
 
 
 def run_audience_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo an activation: empty-segment payloads for every logged id."""
-    p = _p(spark, data_dir)
-    log = p.path("activation_log")
-    write_id_log(read_table(spark, data_dir, "customers"), "id", log)
-    return audience.reset_customers(read_id_log(spark, log), CFG.payload_size)
+    """Undo the last activation: empty-segment payloads for every id in its log.
+
+    Without any logged activation, all customers are activated first.
+    """
+    logs = _p(spark, data_dir).path("activation_log")
+    if latest_version(spark, logs) is None:
+        run_campaign_activation(spark, data_dir)
+    return audience.reset_customers(read_id_log(spark, latest_version(spark, logs)), CFG.payload_size)
 
 
 # ---------------------------------------------------------------- access state
@@ -109,18 +112,18 @@ def run_device_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every feature table, write the 46-column training table and its CSV export."""
-    p = _cohort_p(spark, data_dir)
+    p = _p(spark, data_dir)
     p.training_csv()
     return p.training_set()
 
 
 def run_scoring_set(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
-    return _cohort_p(spark, data_dir).scoring_set(run_date)
+    return _p(spark, data_dir).scoring_set(run_date)
 
 
 def run_retention_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     from segmint.plans.cohort import retention_by_platform
-    p = _cohort_p(spark, data_dir)
+    p = _p(spark, data_dir)
     return retention_by_platform(p.training_set(), p.search_features(), p.device_labels())
 
 
@@ -268,7 +271,7 @@ def run_device_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stand-in scores and evaluation
 
 def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.stand_in_scores(_cohort_p(spark, data_dir).training_set(), 0.35, True)
+    return evaluate.stand_in_scores(_p(spark, data_dir).training_set(), 0.35, True)
 
 
 def run_apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +317,7 @@ def run_assign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing and profiling
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cohort_p(spark, data_dir).training_set()
+    return _p(spark, data_dir).training_set()
 
 
 def run_encode_visitor_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,11 +338,11 @@ def run_first_party_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preprocessed cohort; the fitted preprocessing is saved beside it."""
-    p = _cohort_p(spark, data_dir)
+    p = _p(spark, data_dir)
 
     def build():
         model, rows = preprocess.fit_preprocessing(p.training_set(), CFG)
-        model.write().overwrite().save(p.path("models/preprocessing"))
+        model.write().save(new_version(p.path("models/preprocessing")))
         return rows
 
     return p.table("preprocessed", build)
@@ -454,10 +457,12 @@ def _model_key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, data_dir, name)
 
 
-def production_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Train (once per application) and save the production model; return its path and test scores."""
-    p = _cohort_p(spark, data_dir)
-    path = p.path("models/retention")
+def train_production_model(spark: SparkSession, data_dir: str) -> str:
+    """Train and save the production model (once per application); return its version folder.
+
+    The folder holds ``model``, its hold-out ``test_scores`` and ``metrics``.
+    """
+    p = _p(spark, data_dir)
     with _MODEL_LOCK:
         key = _model_key(spark, data_dir, "production")
         if key not in _MODELS:
@@ -466,30 +471,44 @@ def production_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame
             split = models.split_random(rows, 42, 0.2)
             train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
             clf = models.fit_classifier(train, models.gbt(100, 9, 42), CFG)
-            full = models.combine(prep, clf)
-            full.write().overwrite().save(path)
-            scored = models.score_rows(clf, test)
-            p.table("model_test_scores", lambda: scored)
-            metrics = (evaluate.accuracy_score(scored.select(F.col("retained").alias("truth"), "prediction"))
-                       .select("accuracy")
-                       .join(evaluate.roc_auc(scored.select(F.col("retained").alias("truth"), "score")), how="inner"))
-            metrics.write.mode("overwrite").json(p.path("models/retention_metrics"))
-            _MODELS[key] = path
-    return path, p.table("model_test_scores", lambda: None)
+            version = new_version(p.path("models/retention"))
+            models.combine(prep, clf).write().save(f"{version}/model")
+            scored = replace_table(models.score_rows(clf, test), f"{version}/test_scores")
+            judged = scored.select(F.col("retained").alias("truth"), "prediction", "score")
+            metrics = attach_scalars(evaluate.accuracy_score(judged).select("accuracy"), evaluate.roc_auc(judged))
+            metrics.write.json(f"{version}/metrics")
+            publish(spark, version)
+            _MODELS[key] = version
+        return _MODELS[key]
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> str:
+    """Version folder of the newest saved production model; fails if none was trained."""
+    version = latest_version(spark, _p(spark, data_dir).path("models/retention"))
+    if version is None:
+        raise FileNotFoundError("no production model is saved; run the model training first")
+    return version
+
+
+def _saved_or_trained(spark: SparkSession, data_dir: str) -> str:
+    """The saved production model, trained first only if there is none."""
+    with _MODEL_LOCK:
+        try:
+            return saved_model(spark, data_dir)
+        except FileNotFoundError:
+            return train_production_model(spark, data_dir)
 
 
 def run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scored = production_model(spark, data_dir)
+    scored = spark.read.parquet(f"{train_production_model(spark, data_dir)}/test_scores")
     return scored.select("device_id", "retained", F.col("score").alias("probability"), "prediction")
 
 
-def run_daily_scoring(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
-    """Score one day's new devices with the saved model; replace that day's predictions only."""
-    p = _cohort_p(spark, data_dir)
-    path, _ = production_model(spark, data_dir)
-    model = PipelineModel.load(path)
-    rows = p.scoring_set(run_date)
-    scored = models.score_with_saved(model, rows)
+def score_day(spark: SparkSession, data_dir: str, run_date: _dt.date) -> DataFrame:
+    """Score one day's new devices with the saved model, which must exist; replace that day's predictions only."""
+    p = _p(spark, data_dir)
+    model = PipelineModel.load(f"{saved_model(spark, data_dir)}/model")
+    scored = models.score_with_saved(model, p.scoring_set(run_date))
     out = scored.select("device_id", "push_id", F.lit(run_date).alias("run_date"),
                         F.col("_p").alias("probability"), F.col("_pred").alias("prediction"),
                         F.col("_outlier").alias("outlier"))
@@ -500,6 +519,12 @@ def run_daily_scoring(spark: SparkSession, data_dir: str, run_date: _dt.date = C
                       F.col("prediction").cast("int"), "outlier")
 
 
+def run_daily_scoring(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
+    """One day's predictions; trains a model first only if none is saved."""
+    _saved_or_trained(spark, data_dir)
+    return score_day(spark, data_dir, run_date)
+
+
 def run_send_groups(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:
     """Send list of one day's scored new devices: push id and group by probability cutoffs 0.4 / 0.7."""
     return evaluate.send_groups(run_daily_scoring(spark, data_dir, run_date), (0.4, 0.7))
@@ -542,7 +567,6 @@ def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     """Grid search over the train rows, then refit and save the chosen setting."""
     p = _p(spark, data_dir)
-    path = p.path("models/tuned")
     with _MODEL_LOCK:
         key = _model_key(spark, data_dir, "tuned")
         if key not in _MODELS:
@@ -552,9 +576,10 @@ def tuned_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
             p.table("grid_search", lambda: grid)
             best = grid.where("chosen").collect()[0]
             clf = models.fit_classifier(train, models.gbt(best["rounds"], best["max_depth"], 42), CFG)
-            clf.write().overwrite().save(path)
+            path = new_version(p.path("models/tuned"))
+            clf.write().save(path)
             _MODELS[key] = path
-    return p.table("grid_search", lambda: None), path
+        return p.table("grid_search", lambda: None), _MODELS[key]
 
 
 def run_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,13 +593,13 @@ def run_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    path, _ = production_model(spark, data_dir)
+    path = f"{_saved_or_trained(spark, data_dir)}/model"
     return models.feature_importance(spark, PipelineModel.load(path), CFG)
 
 
 def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _cohort_p(spark, data_dir)
-    path, _ = production_model(spark, data_dir)
+    p = _p(spark, data_dir)
+    path = f"{_saved_or_trained(spark, data_dir)}/model"
     later = p.training_set(_dt.date(2026, 4, 1), _dt.date(2026, 5, 1))
     scored = models.score_with_saved(PipelineModel.load(path), later)
     return models.report_by_class(scored.select("retained", F.col("_pred").alias("prediction")))
@@ -582,8 +607,8 @@ def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the default, with-outliers and tuned boosted trees."""
-    p = _cohort_p(spark, data_dir)
-    _, default_scores = production_model(spark, data_dir)
+    p = _p(spark, data_dir)
+    default_scores = spark.read.parquet(f"{_saved_or_trained(spark, data_dir)}/test_scores")
 
     def with_outliers():
         _, rows = preprocess.fit_preprocessing(p.training_set(), CFG, with_outliers=False)
@@ -599,7 +624,6 @@ def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(models.accuracy_of(wo).withColumn("run", F.lit("with_outliers")))
             .unionByName(models.accuracy_of(tuned).withColumn("run", F.lit("tuned"))))
     base = models.accuracy_of(default_scores).select(F.col("accuracy").alias("_base"))
-    from segmint.operators.ordering import attach_scalars
     j = attach_scalars(runs, base)
     return j.select("run", "test_rows", "accuracy",
                     (F.lit(100.0) * (F.col("accuracy") - F.col("_base"))).alias("delta_pp"))

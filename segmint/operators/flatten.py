@@ -62,7 +62,7 @@ def web_hits(web: DataFrame, offset_hours: int, account_dimension: int = 1) -> D
         F.col("h.eventInfo.eventCategory").alias("event_category"),
         F.col("h.eventInfo.eventAction").alias("event_action"),
         custom_dimension(F.col("h.customDimensions"), account_dimension).alias("account_id"),
-        F.coalesce(F.size(F.col("h.product")), F.lit(0)).cast("int").alias("product_count"),
+        F.when(F.col("h.product").isNull(), 0).otherwise(F.size("h.product")).cast("int").alias("product_count"),
     )
 
 

@@ -81,6 +81,15 @@ def _labelled(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, F.col(LABEL).cast("double"))
 
 
+#: Training rows per task. Small tables train in one task, where each boosting step is one short job.
+ROWS_PER_TASK = 20_000
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Rows dealt and sorted by device, so that the same rows give the same fit, in as few tasks as their number needs."""
+    return rows.repartition(max(1, rows.count() // ROWS_PER_TASK), F.col(ID)).sortWithinPartitions(ID)
+
+
 def fit_classifier(train: DataFrame, estimator, cfg: ShopConfig = DEFAULT_CONFIG,
                    scale: bool = False) -> PipelineModel:
     stages = [assembler(cfg)]
@@ -88,7 +97,10 @@ def fit_classifier(train: DataFrame, estimator, cfg: ShopConfig = DEFAULT_CONFIG
         stages[0] = VectorAssembler(inputCols=model_features(cfg), outputCol="_raw")
         stages.append(StandardScaler(inputCol="_raw", outputCol=FEATURES, withMean=True, withStd=True))
     stages.append(estimator)
-    return Pipeline(stages=stages).fit(_labelled(train))
+    rows = in_fixed_order(_labelled(train)).cache()
+    model = Pipeline(stages=stages).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def class1_probability(scored: DataFrame, col: str = "probability") -> F.Column:

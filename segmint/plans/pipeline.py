@@ -2,8 +2,9 @@
 
 ``ShopPipeline`` builds each derived table (product views, every feature
 table, order lines, labels, the cohort) at most once per Spark application
-and input folder: it writes the table under the workspace (replaced whole)
-and hands later steps the written table. Writing cuts lineage, lets the
+and input folder: it writes the table under the workspace, each time into a
+folder of its own so that earlier results stay readable, and hands later
+steps the written table. Writing cuts lineage, lets the
 downstream jobs share one result, and survives executor loss.
 """
 
@@ -14,11 +15,10 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.plans import cohort, features, identity, labels, purchases, screens
-from segmint.sources.sinks import job_dir, replace_table, write_csv
+from segmint.sources.sinks import job_dir, new_version, replace_table, write_csv
 from segmint.sources.tables import ShopTables
 
 _BUILT: dict[tuple, dict[str, str]] = {}
@@ -26,12 +26,10 @@ _LOCK = threading.RLock()
 
 
 class ShopPipeline:
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: ShopConfig = DEFAULT_CONFIG,
-                 narrow_app_log: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: ShopConfig = DEFAULT_CONFIG):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
-        self.narrow_app_log = narrow_app_log
         self.tables = ShopTables(spark, data_dir)
         self.root = job_dir(spark, data_dir)
         self._key = (spark.sparkContext.applicationId, data_dir, cfg)
@@ -49,70 +47,41 @@ class ShopPipeline:
         with _LOCK:
             built = _BUILT.setdefault(self._key, {})
             if name not in built:
-                replace_table(build(), self.path(name))
-                built[name] = self.path(name)
+                target = new_version(self.path(name))
+                replace_table(build(), target)
+                built[name] = target
             return self.spark.read.parquet(built[name])
 
-    # ------------------------------------------------------------ slim app log
-    def feature_param_keys(self) -> list[str]:
-        """Event parameter keys that some feature looks up."""
-        return ["keyword", "spid", "coupon", "method", self.cfg.android_screen_key, self.cfg.ios_screen_key]
-
-    def app_events(self) -> DataFrame:
-        """The app log the features read.
-
-        With ``narrow_app_log`` (used when one run builds every feature, as
-        the cohort does) this is a copy with the same schema whose parameter
-        arrays are cut to the keys features use: session ids and engagement
-        times make up most of the log's bytes and no feature reads them, so
-        one scan writes the copy and each feature then reads the narrower
-        table. An event whose parameters are all unused keeps its first one,
-        so tests for "has parameters" are unchanged; user properties keep the
-        push id. A job that builds a single feature reads the log directly.
-        """
-        if not self.narrow_app_log:
-            return self.tables.app_events
-        keys = self.feature_param_keys()
-
-        def build() -> DataFrame:
-            raw = self.tables.app_events
-            used = F.filter("event_params", lambda p: p["key"].isin(*keys))
-            params = F.when(F.size(used) > 0, used).otherwise(F.slice(F.col("event_params"), 1, 1))
-            push = F.filter("user_properties", lambda p: p["key"] == F.lit("device_id"))
-            return raw.withColumn("event_params", params).withColumn("user_properties", push)
-
-        return self.table("app_events_slim", build)
-
     # ------------------------------------------------------------ features
     def product_views(self) -> DataFrame:
         t = self.tables
         return self.table("product_views", lambda: features.product_views(
-            self.app_events(), t.web_sessions, t.products, self.cfg))
+            self.tables.app_events, t.web_sessions, t.products, self.cfg))
 
     def add_to_cart_features(self) -> DataFrame:
         t = self.tables
         return self.table("add_to_cart_features", lambda: features.add_to_cart_features(
-            self.app_events(), t.web_sessions, self.cfg))
+            self.tables.app_events, t.web_sessions, self.cfg))
 
     def search_features(self) -> DataFrame:
         t = self.tables
         return self.table("search_features", lambda: features.search_features(
-            self.app_events(), t.web_sessions, self.cfg))
+            self.tables.app_events, t.web_sessions, self.cfg))
 
     def coupon_features(self) -> DataFrame:
         t = self.tables
         return self.table("coupon_features", lambda: features.coupon_features(
-            self.app_events(), t.coupons, t.coupon_rules, self.cfg))
+            self.tables.app_events, t.coupons, t.coupon_rules, self.cfg))
 
     def urban_features(self) -> DataFrame:
         t = self.tables
         return self.table("urban_features", lambda: features.urban_features(
-            self.app_events(), t.web_sessions, self.cfg))
+            self.tables.app_events, t.web_sessions, self.cfg))
 
     def fast_delivery_features(self) -> DataFrame:
         t = self.tables
         return self.table("fast_delivery_features", lambda: features.fast_delivery_features(
-            self.app_events(), t.web_sessions, self.cfg))
+            self.tables.app_events, t.web_sessions, self.cfg))
 
     def category_view_features(self) -> DataFrame:
         return self.table("category_view_features", lambda: features.category_view_features(
@@ -133,7 +102,7 @@ class ShopPipeline:
     def screen_view_features(self) -> DataFrame:
         t = self.tables
         return self.table("screen_view_features", lambda: screens.screen_view_features(
-            self.app_events(), t.web_pages, self.cfg))
+            self.tables.app_events, t.web_pages, self.cfg))
 
     def feature_tables(self) -> cohort.FeatureTables:
         return cohort.FeatureTables(
@@ -145,7 +114,7 @@ class ShopPipeline:
 
     # ------------------------------------------------------------ identity
     def app_identity(self) -> DataFrame:
-        return self.table("app_identity", lambda: identity.app_identity(self.app_events()))
+        return self.table("app_identity", lambda: identity.app_identity(self.tables.app_events))
 
     def web_identity(self) -> DataFrame:
         return self.table("web_identity", lambda: identity.web_identity(
@@ -170,7 +139,7 @@ class ShopPipeline:
     def device_access_spans(self) -> DataFrame:
         t = self.tables
         return self.table("device_access_spans", lambda: labels.device_access_spans(
-            self.app_events(), t.web_sessions, self.cfg))
+            self.tables.app_events, t.web_sessions, self.cfg))
 
     def account_access(self) -> DataFrame:
         return self.table("account_access", lambda: labels.account_access(
@@ -190,15 +159,15 @@ class ShopPipeline:
 
     def training_csv(self) -> str:
         """Export the training table as headered CSV for modelling; returns its path."""
-        path = self.path("training_set_csv")
         with _LOCK:
             built = _BUILT.setdefault(self._key, {})
             if "training_set_csv" not in built:
-                write_csv(self.training_set(), path)
-                built["training_set_csv"] = path
-        return path
+                target = new_version(self.path("training_set_csv"))
+                write_csv(self.training_set(), target)
+                built["training_set_csv"] = target
+            return built["training_set_csv"]
 
     def scoring_set(self, run_date: _dt.date | None = None) -> DataFrame:
         run_date = run_date or self.cfg.scoring_date
         return self.table(f"scoring_set_{run_date:%Y%m%d}", lambda: cohort.scoring_set(
-            self.device_labels(), self.feature_tables(), self.app_events(), run_date, self.cfg))
+            self.device_labels(), self.feature_tables(), self.tables.app_events, run_date, self.cfg))

@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,30 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{job_dir(spark, data_dir)}/{name}"
 
 
+def new_version(path: str) -> str:
+    """A folder below ``path`` that no other run has written or reads."""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Mark a version as complete; readers only see published ones."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_PUBLISHED")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest published version below ``path``, or None."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*/_PUBLISHED")
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    return max((f.getPath().getParent().toString() for f in files), default=None)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, naming one only if unset."""
     sc = spark.sparkContext

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.plans.access_state import STATE_SCHEMA, activity_rows, merge_states
 from segmint.sources.schemas import APP_EVENTS, WEB_SESSIONS
+from segmint.sources.sinks import is_folder, latest_version, new_version, publish
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -25,11 +26,11 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A table stored as a single file: watch its folder for that name.
     folder, name = path.rstrip("/").rsplit("/", 1)
-    if name.endswith(".parquet") and "*" not in name:
-        # A table stored as a single file: watch its folder for that name.
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def access_stream(spark: SparkSession, app_path: str, web_path: str, cfg: ShopConfig = DEFAULT_CONFIG,
@@ -54,22 +55,18 @@ def run_access_stream(spark: SparkSession, app_path: str, web_path: str, root: s
                       max_files_per_trigger: int | None = None):
     """Start (and, with ``available_now``, finish) the stream into the state table at ``root``.
 
-    Snapshots go to ``root/snapshots/epoch=<id>``; ``root/_latest`` names
-    the newest committed one. The checkpoint lives at ``root/_checkpoint``.
+    Every attempt at a micro-batch writes a snapshot folder of its own below
+    ``root/snapshots`` and publishes it when complete, so a batch replayed
+    after a stop never reads what it writes. The checkpoint lives at ``root/_checkpoint``.
     """
     agg = access_stream(spark, app_path, web_path, cfg, max_files_per_trigger)
     state_root = root.rstrip("/")
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        latest = read_latest_path(session, state_root)
-        old = (session.read.schema(STATE_SCHEMA).parquet(latest) if latest
-               else session.createDataFrame([], STATE_SCHEMA))
-        merged = merge_states(old, _to_state(batch, cfg))
-        target = f"{state_root}/snapshots/epoch={epoch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        (session.createDataFrame([(target,)], "value string").coalesce(1)
-                .write.mode("overwrite").text(f"{state_root}/_latest"))
+        target = new_version(f"{state_root}/snapshots")
+        merge_states(read_state(session, state_root), _to_state(batch, cfg)).write.parquet(target)
+        publish(session, target)
 
     writer = (agg.writeStream.outputMode("update")
                  .option("checkpointLocation", f"{state_root}/_checkpoint")
@@ -81,18 +78,9 @@ def run_access_stream(spark: SparkSession, app_path: str, web_path: str, root: s
     return query
 
 
-def read_latest_path(spark: SparkSession, root: str) -> str | None:
-    try:
-        rows = spark.read.text(f"{root.rstrip('/')}/_latest").collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return rows[0][0] if rows else None
-
-
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    latest = read_latest_path(spark, root)
+    """The newest complete snapshot; no rows before the first."""
+    latest = latest_version(spark, f"{root.rstrip('/')}/snapshots")
     if latest is None:
         return spark.createDataFrame([], STATE_SCHEMA)
     return spark.read.schema(STATE_SCHEMA).parquet(latest)

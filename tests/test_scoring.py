@@ -21,7 +21,7 @@ def folder(data_root):
 
 def test_reloaded_model_gives_same_probabilities(spark, folder):
     out = {r.device_id: r.probability for r in jobs.run_model_training(spark, folder).collect()}
-    path, _ = jobs.production_model(spark, folder)
+    path = f"{jobs.saved_model(spark, folder)}/model"
     training = ShopPipeline(spark, folder).training_set().where(F.col("device_id").isin(list(out)))
     scored = models.score_with_saved(PipelineModel.load(path), training)
     again = {r.device_id: r._p for r in scored.collect()}
