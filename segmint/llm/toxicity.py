@@ -56,18 +56,27 @@ def learn_lexicon(sample: DataFrame, min_documents: int = 4, min_share: float =
     return terms
 
 
+def _alternatives(lexicon: list[str]) -> str:
+    """Pattern of all terms, grouped by first letter so that most words are passed over at once."""
+    by_letter: dict[str, list[str]] = {}
+    for term in sorted(lexicon):
+        rest = re.escape(term[1:-1]) + r"\p{L}*+" if term.endswith("*") else re.escape(term[1:]) + r"(?!\p{L})"
+        by_letter.setdefault(term[0], []).append(rest)
+    return "(?:" + "|".join(f"{letter}(?:{'|'.join(rests)})" for letter, rests in by_letter.items()) + ")"
+
+
 def features(text: Column, lexicon: list[str]) -> list[Column]:
     """The columns named in ``FEATURES``; a null or empty text has zeros."""
     text = F.coalesce(text, F.lit(""))
     lower = F.lower(text)
-    term = "(?:" + "|".join(sorted(re.escape(t[:-1]) + r"\p{L}*+" if t.endswith("*") else re.escape(t) + r"(?!\p{L})" for t in lexicon)) + ")"
+    term, letters = _alternatives(lexicon), "".join(sorted({t[0] for t in lexicon}))
     you = "(?:" + "|".join(SECOND_PERSON) + r")(?!\p{L})"
     gap = r"[^\p{L}]+(?:\p{L}+[^\p{L}]+){0,4}?"
     removed = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
     words = F.greatest(F.size(F.split(text, r"\s+")), F.lit(1))
     chars = F.greatest(F.length(text), F.lit(1))
-    hits = F.regexp_count(lower, F.lit(rf"(?<!\p{{L}}){term}"))
-    near = F.regexp_count(lower, F.lit(rf"(?<!\p{{L}})(?:{you}{gap}{term}|{term}{gap}{you})"))
+    hits = F.regexp_count(lower, F.lit(rf"(?=[{letters}])(?<!\p{{L}}){term}"))
+    near = F.when(hits > 0, F.regexp_count(lower, F.lit(rf"(?<!\p{{L}})(?:{you}{gap}{term}|{term}{gap}{you})"))).otherwise(0)
     odd = F.regexp_count(text, F.lit(r"\p{L}[0-9@$*!]+\p{L}"))
     values = (hits / words, F.least(hits, F.lit(20)), near / words, removed(r"\p{Lu}+") / chars, removed(r"[!?*#$%&]+") / chars, odd / words, F.log1p(words))
     return [v.cast("double").alias(n) for n, v in zip(FEATURES, values, strict=True)]
@@ -90,7 +99,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, round
     sample = stage(labelled_sample(docs, labels, "toxic", max_documents).select(F.coalesce("text", F.lit("")).alias("text"), "label"), "toxic-sample")
     part = F.pmod(F.xxhash64("text"), F.lit(5))
     lexicon = learn_lexicon(sample.where(part > 0))
-    rows = stage(sample.select(F.col("label").cast("double"), part.alias("part"), *features(F.col("text"), lexicon)).coalesce(1), "toxic-features")
+    rows = stage(sample.select(F.col("label").cast("double"), part.alias("part"), *features(F.col("text"), lexicon)), "toxic-features")
+    rows = rows.repartition(1).sortWithinPartitions("part", "label", *FEATURES)
     seen = {(r.train, r.label) for r in rows.select((F.col("part") > 0).alias("train"), "label").distinct().collect()}
     if len(seen) < 4:
         return ToxicityModel(lexicon, None, None)
