@@ -4,7 +4,7 @@ Two codebooks, each learned on one half of the vectors, span a grid of
 cells. Every vector lies in the cell of its nearest two codewords. A search
 visits cells in order of distance, combining the two sorted codeword lists,
 until enough cells are seen to reach the target recall, and checks the
-vectors there exactly.
+vectors there exactly. Of equal vectors only one is indexed, with their number.
 """
 
 from __future__ import annotations
@@ -89,31 +89,34 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall:
     ``vec_id, n_links`` (other rows linked directly) and ``component_id`` (the
     smallest id reachable, itself included). Vectors that are null, zero,
     or hold a null or non-finite component link with nothing, nor do rows
-    without a label; vectors of different lengths don't link. The codebooks
+    without a label or id; vectors of different lengths don't link. The codebooks
     and the number of cells to visit come from at most ``sample_size``
     vectors; all are indexed and searched.
     """
     spark = vectors.sparkSession
     size = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
-    fit = F.col("label").isNotNull() & (size > 0) & (size < float("inf")) & ~F.isnan(size)
-    good = stage(vectors.select("vec_id", "embedding", "label", F.monotonically_increasing_id().alias("row")).withColumn("_fit", F.coalesce(fit, F.lit(False))), "vectors")
-    usable = good.where("_fit").select("row", "vec_id", "label", "embedding", F.size("embedding").alias("dim"))
-    links = None
+    fit = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (size > 0) & (size < float("inf")) & ~F.isnan(size)
+    content = F.struct(F.xxhash64("label", "embedding"), F.xxhash64(F.lit(1), "label", "embedding"))
+    rows = stage(vectors.select("vec_id", "embedding", "label", F.monotonically_increasing_id().alias("row"), F.when(fit, content).alias("content")), "vectors")
+    firsts = stage(rows.where("content is not null").groupBy("content")
+                   .agg(F.min("row").alias("row"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "different-vectors")
+    usable = stage(rows.select("row", "label", "embedding", F.size("embedding").alias("dim"))
+                   .join(firsts.select("row", F.col("first_id").alias("vec_id"), "copies"), "row"), "usable")
+    links = spark.createDataFrame([], "row long, vec_id long, other long, n_links long")
     for dim in [r.dim for r in usable.select("dim").distinct().collect()]:
-        found = stage(_links(usable.where(F.col("dim") == dim), dim, min_cosine, recall, codewords, sample_size), "vector-links")
-        links = found if links is None else links.unionByName(found)
-    if links is None:
-        links = spark.createDataFrame([], "row long, vec_id long, other long, n_links long")
+        links = links.unionByName(stage(_links(usable.where(F.col("dim") == dim), dim, min_cosine, recall, codewords, sample_size), "vector-links"))
     counts = links.groupBy("row").agg(F.sum("n_links").alias("n_links"))
-    groups = connected_components(links.select("vec_id", "other")).withColumnRenamed("node", "vec_id")
-    return (good.select("row", "vec_id").join(counts, "row", "left").join(groups, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))
+    groups = connected_components(links.select("vec_id", "other")).withColumnRenamed("node", "first_id")
+    found = (firsts.join(counts, "row", "left").join(groups, "first_id", "left")
+             .select("content", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")))
+    linked = rows.select("vec_id", "content").join(found, "content").select("vec_id", "n_links", "component_id")
+    return linked.unionByName(rows.where("content is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
 
 
 def _links(usable: DataFrame, dim: int, min_cosine: float, recall: float, codewords: int, sample_size: int) -> DataFrame:
     """For each vector and compared block: ``row, vec_id``, its ``n_links`` there and ``other``, the smallest id reached in the block.
 
-    So a group of n alike costs n rows for each block, not n squared.
+    A vector with ``copies`` counts as that many links. So a group of n alike costs n rows for each block, not n squared.
     """
     sample = _unit(usable.orderBy(F.xxhash64("vec_id"), "row").limit(sample_size).select("embedding").toPandas()["embedding"])
     half = max(dim // 2, 1)
@@ -129,16 +132,16 @@ def _links(usable: DataFrame, dim: int, min_cosine: float, recall: float, codewo
             home = left.argmin(axis=1) * len(books[1]) + right.argmin(axis=1)
             yield batch.assign(cells=cells, home=home)
 
-    placed = stage(usable.drop("dim").mapInPandas(indexed, "row long, vec_id long, label int, embedding array<float>, cells array<long>, home long"), "cells")
-    cells = placed.select("label", "row", "vec_id", "embedding", F.explode("cells").alias("cell"))
+    placed = stage(usable.drop("dim").mapInPandas(indexed, "row long, vec_id long, copies long, label int, embedding array<float>, cells array<long>, home long"), "cells")
+    cells = placed.select("label", "row", "vec_id", "copies", "embedding", F.explode("cells").alias("cell"))
     # Both sides of a full cell are cut into parts of bounded size, and every part of one meets every part of the other.
     parts = lambda rows, name: rows.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    homes = placed.select("label", F.col("home").alias("cell"), "row", "vec_id", "embedding")
+    homes = placed.select("label", F.col("home").alias("cell"), "row", "vec_id", "copies", "embedding")
     load = stage(parts(homes, "blocks").join(parts(cells, "searches"), ["label", "cell"]), "cell-sizes")
 
     def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
         return rows.join(load, ["label", "cell"]).select(
-            "label", "cell", "row", "vec_id", "embedding", F.pmod(F.xxhash64("row"), F.col(own_parts)).cast("int").alias(own),
+            "label", "cell", "row", "vec_id", "copies", "embedding", F.pmod(F.xxhash64("row"), F.col(own_parts)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)).alias(other))
 
     stored, seeking = dealt(homes, "block", "blocks", "search", "searches"), dealt(cells, "search", "searches", "block", "blocks")
@@ -151,7 +154,7 @@ def _links(usable: DataFrame, dim: int, min_cosine: float, recall: float, codewo
         close &= own["row"].to_numpy()[:, None] != other["row"].to_numpy()[None]
         own, other = own[close.any(axis=1)], other[close.any(axis=0)]
         close = close[close.any(axis=1)][:, close.any(axis=0)]
-        counts, mine, theirs, before = close.sum(axis=1), own["vec_id"].to_numpy(), other["vec_id"].to_numpy(), None
+        counts, mine, theirs, before = close @ other["copies"].to_numpy(), own["vec_id"].to_numpy(), other["vec_id"].to_numpy(), None
         label, far = mine, np.iinfo(np.int64).max
         while len(own) and (before is None or (label != before).any()):
             before = label

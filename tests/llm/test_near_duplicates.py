@@ -77,9 +77,10 @@ def test_vectors_link_like_brute_force(spark):
     points = [c + rng.normal(scale=0.03, size=16) * np.linalg.norm(c) / 4 for c in centres for _ in range(8)]
     rows = [(i, [float(x) for x in p], i % 3 if i % 11 else None) for i, p in enumerate(points)]
     rows += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [], 1), (904, [1.0, None], 1), (905, rows[1][1], 1), (906, rows[1][1], 1)]
+    rows += [(i, rows[4][1], 1) for i in range(1000, 1080)] + [(None, rows[4][1], 1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     found = {r.vec_id: r for r in vectors.near_duplicate_vectors(df, min_cosine=0.98, codewords=4).collect()}
-    usable = [(i, np.array(v, dtype=np.float32).astype(float), lab) for i, v, lab in rows if lab is not None and v is not None and len(v) == 16 and np.linalg.norm(v) > 0]
+    usable = [(i, np.array(v, dtype=np.float32).astype(float), lab) for i, v, lab in rows if i is not None and lab is not None and v is not None and len(v) == 16 and np.linalg.norm(v) > 0]
     cos = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
     linked = [(i, j) for i, a, la in usable for j, b, lb in usable if i < j and la == lb and cos(a, b) >= 0.98]
     counts = {i: sum(i in e for e in linked) for i in found}
@@ -87,5 +88,7 @@ def test_vectors_link_like_brute_force(spark):
     assert len(found) == len(rows)
     assert sum(r.n_links for r in found.values()) >= 0.9 * sum(counts.values())
     assert all(r.n_links <= counts[i] for i, r in found.items())
+    assert found[1079].n_links == counts[1079] >= 80
+    assert found[None].n_links == 0
     assert found[906].component_id == found[905].component_id == lowest_reachable(found, linked)[905]
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
