@@ -63,6 +63,8 @@ class ShopConfig:
     purchase_horizons: tuple[int, ...] = (14, 7)
     order_cutoff: _dt.date = _dt.date(2026, 5, 15)
     scoring_date: _dt.date = _dt.date(2026, 4, 30)
+    #: First log day that counts for access spans; None reads the whole logs.
+    access_since: _dt.date | None = None
     # Audience segment names of send groups 2, 1 and 0.
     segment_names: tuple[tuple[int, str], ...] = (
         (2, "stage2_high_customer"),

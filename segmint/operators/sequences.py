@@ -61,12 +61,14 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag
                   name: str) -> DataFrame:
     """Inclusive running count of ``flag`` per key, in ``order`` (bucketed by ``_seq_bucket``).
 
+    Rows that tie in ``order`` share a count that includes all of their flags,
+    so exact duplicates stay together however they are sorted.
     Expects the ``_seq_bucket`` column left by :func:`with_neighbors`.
     """
     keys, order = list(keys), list(order)
     f = df.withColumn("_flag", flag.cast("long"))
     w = (Window.partitionBy(*keys, _B).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     f = f.withColumn("_in", F.sum("_flag").over(w))
     per_bucket = f.groupBy(*keys, _B).agg(F.sum("_flag").alias("_cnt"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)

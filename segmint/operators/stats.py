@@ -43,6 +43,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
     For each group with n non-NULL values and each p, the result is the
     value at 0-based position p*(n-1), interpolated between its floor and
     ceiling ranks. One row per group with one column per entry of ``probs``.
+    The wanted ranks are broadcast, so groups must be few, such as column names.
     """
     group_cols = list(group_cols)
     vals = long_df.where(F.col(value).isNotNull())
@@ -63,7 +64,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
     tgt = targets[0]
     for t in targets[1:]:
         tgt = tgt.unionByName(t)
-    picked = (cum.join(tgt, on=group_cols, how="inner")
+    picked = (cum.join(F.broadcast(tgt), on=group_cols, how="inner")
                  .where((F.col("_r") >= F.col("_lo_rank")) & (F.col("_r") < F.col("_cum")))
                  .groupBy(*group_cols, "_q")
                  .agg(F.first(F.when(F.col("_side") == "lo", F.col(value)), ignorenulls=True).alias("_lo"),

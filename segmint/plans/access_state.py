@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
-from segmint.functions.params import anonymous_to_null, custom_dimension
-from segmint.functions.time import hit_micros, local_wallclock
-from segmint.operators.flatten import explode_hits
+from segmint.functions.time import local_wallclock
+from segmint.plans.labels import access_rows
 
 STATE_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
@@ -33,21 +32,6 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def activity_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
-    """(device_id, account_id, micros) of app events and non-app web hits."""
-    a = app.select(F.col("user_pseudo_id").alias("device_id"),
-                   anonymous_to_null(F.col("user_id")).alias("account_id"),
-                   F.col("event_timestamp").alias("micros"))
-    hits = explode_hits(web, {"time": "time", "dataSource": "dataSource", "customDimensions": "customDimensions"},
-                        ["fullVisitorId", "visitStartTime"])
-    w = (hits.where(F.col("h.dataSource").isNotNull() & (F.col("h.dataSource") != F.lit("app")))
-             .select(F.col("fullVisitorId").alias("device_id"),
-                     anonymous_to_null(custom_dimension(F.col("h.customDimensions"), cfg.account_dimension))
-                     .alias("account_id"),
-                     hit_micros(F.col("visitStartTime"), F.col("h.time")).alias("micros")))
-    return a.unionByName(w)
-
-
 def summarize(rows: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per-device state of a set of activity rows."""
     g = rows.groupBy("device_id").agg(F.min("account_id").alias("account_id"),
@@ -116,7 +100,7 @@ def day_rows(app: DataFrame, web: DataFrame, day: _dt.date, cfg: ShopConfig = DE
     """The day's activity rows in state shape (each row is its own one-instant span)."""
     a = app.where(F.col("event_date") == F.lit(day))
     w = web.where(F.col("date") == F.lit(day.strftime("%Y%m%d")))
-    r = activity_rows(a, w, cfg)
+    r = access_rows(a, w, cfg)
     ts = local_wallclock(F.col("micros"), cfg.utc_offset_hours)
     return r.select("device_id", "account_id", ts.alias("first_seen"), ts.alias("last_seen"))
 
@@ -125,7 +109,7 @@ def day_activity(app: DataFrame, web: DataFrame, day: _dt.date, cfg: ShopConfig
     """Per-device state of one day's activity."""
     a = app.where(F.col("event_date") == F.lit(day))
     w = web.where(F.col("date") == F.lit(day.strftime("%Y%m%d")))
-    return summarize(activity_rows(a, w, cfg), cfg)
+    return summarize(access_rows(a, w, cfg), cfg)
 
 
 def upsert_day(table: AccessStateTable, app: DataFrame, web: DataFrame, day: _dt.date,

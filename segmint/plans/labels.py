@@ -10,10 +10,17 @@ from segmint.functions.params import anonymous_to_null, custom_dimension
 from segmint.functions.time import hit_micros, local_wallclock
 from segmint.operators.flatten import explode_hits
 from segmint.plans.purchases import PURCHASE_SUMMARY_SQL
+from segmint.sources.tables import scan_dates
 
 
 def access_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
-    """(device_id, account_id, micros) for every app event and every non-app web hit."""
+    """(device_id, account_id, micros) for every app event and every non-app web hit.
+
+    ``cfg.access_since`` leaves out log days before it; both scans skip them.
+    """
+    if cfg.access_since is not None:
+        app = scan_dates(app, "event_date", cfg.access_since)
+        web = web.where(F.col("date") >= F.lit(f"{cfg.access_since:%Y%m%d}"))
     a = app.select(F.col("user_pseudo_id").alias("device_id"),
                    anonymous_to_null(F.col("user_id")).alias("account_id"),
                    F.col("event_timestamp").alias("micros"))

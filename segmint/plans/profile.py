@@ -141,7 +141,7 @@ def box_statistics(df: DataFrame, cols: list[str]) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    j = long.where(F.col("value").isNotNull()).join(q, "column_name")
+    j = long.where(F.col("value").isNotNull()).join(F.broadcast(q), "column_name")  # one row per column
     inside = (F.col("value") >= lo) & (F.col("value") <= hi)
     return (j.groupBy("column_name", "q1", "q3", "iqr")
               .agg(F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
-from segmint.plans.access_state import STATE_SCHEMA, activity_rows, merge_states
+from segmint.plans.access_state import STATE_SCHEMA, merge_states
+from segmint.plans.labels import access_rows
 from segmint.sources.schemas import APP_EVENTS, WEB_SESSIONS
 from segmint.sources.sinks import is_folder, latest_version, new_version, publish
 
@@ -38,7 +39,7 @@ def access_stream(spark: SparkSession, app_path: str, web_path: str, cfg: ShopCo
     """Streaming per-device aggregate of both logs (account, first and last micros)."""
     app = _file_stream(spark, app_path, APP_EVENTS, max_files_per_trigger)
     web = _file_stream(spark, web_path, WEB_SESSIONS, max_files_per_trigger)
-    rows = activity_rows(app, web, cfg)
+    rows = access_rows(app, web, cfg)
     return rows.groupBy("device_id").agg(F.min("account_id").alias("account_id"),
                                          F.min("micros").alias("_lo"), F.max("micros").alias("_hi"))
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from segmint.operators.ordering import positions, running_totals
-from segmint.operators.sequences import gap_sessions
+from segmint.operators.sequences import gap_sessions, running_count
 from segmint.operators.stats import exact_quantiles, unpivot
 
 
@@ -64,3 +64,10 @@ def test_gap_sessions_match_single_window(spark):
             prev = r[1]
             expected.append((dev, r[1], r[2], n))
     assert got == sorted(expected)
+
+
+def test_tied_rows_share_a_running_count(spark):
+    rows = [("d", 0, 1, 1), ("d", 0, 5, 0), ("d", 0, 5, 1), ("d", 0, 5, 0), ("d", 1, 9, 1)]
+    df = spark.createDataFrame(rows, "device_id string, _seq_bucket long, us long, starts long")
+    out = running_count(df, ["device_id"], ["us"], F.col("starts"), "n")
+    assert sorted((r.us, r.n) for r in out.collect()) == [(1, 1), (5, 2), (5, 2), (5, 2), (9, 3)]
