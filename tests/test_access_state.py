@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from segmint.plans import access_state as A
+from segmint.plans.labels import access_rows
 from segmint.sources.tables import ShopTables
 from segmint.streaming.access_stream import read_state, run_access_stream
 
@@ -39,5 +40,5 @@ def test_stream_matches_batch_and_resumes(spark, data_root):
     run_access_stream(spark, f"{folder}/app_events.parquet", f"{folder}/web_sessions.parquet", root)
     assert _state(read_state(spark, root)) == first
     t = ShopTables(spark, folder)
-    batch = A.summarize(A.activity_rows(t.app_events, t.web_sessions))
+    batch = A.summarize(access_rows(t.app_events, t.web_sessions))
     assert _state(batch) == first

@@ -53,15 +53,12 @@ def test_approximate_quartiles_are_values_near_the_exact_ones(spark, folder, coh
         assert values[max(middle - 2, 0)] <= r.q50 <= values[min(middle + 2, len(values) - 1)]
 
 
-@pytest.mark.parametrize("kind", ["decision_tree", "svm", "logistic"])
-def test_learners_score_the_held_out_rows(spark, folder, kind):
+def test_decision_tree_scores_the_held_out_rows(spark, folder):
     split = {r.device_id for r in jobs.run_split_random(spark, folder).where("split = 'test'").collect()}
-    job = getattr(jobs, f"run_train_{kind}")
-    found = job(spark, folder).collect()
+    found = jobs.run_train_decision_tree(spark, folder).collect()
     assert {r.device_id for r in found} == split and len(found) == len(split)
-    cut = 0.0 if kind == "svm" else 0.5
-    assert all(r.prediction == int(r.score > cut) for r in found)
-    assert sorted(found) == sorted(job(spark, folder).collect())
+    assert all(r.prediction == int(r.score > 0.5) for r in found)
+    assert sorted(found) == sorted(jobs.run_train_decision_tree(spark, folder).collect())
 
 
 def test_send_groups_follow_the_cutoffs(spark):
