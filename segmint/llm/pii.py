@@ -76,36 +76,39 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """Terms near each entity: ``_key, entity, place`` (a hash of the surroundings) and the term's ``term, start, end``.
+    """Terms near each entity: ``_key, entity, page`` (a hash of the text), ``place`` (a hash of the surroundings) and the term's ``term, start, end``.
 
-    Words that the edge of the context cuts don't count, nor do words of two letters.
+    Words that the edge of the context cuts don't count, nor do words of two letters. A mention without terms has one row with nulls.
     """
     mentions = found.select("_key", "text", F.explode("spans").alias("s")).select(
         "_key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), "s.start", "s.end",
         F.greatest(F.col("s.start") - CONTEXT, F.lit(0)).alias("_from"), "text")
-    sides = mentions.select("_key", "entity", "_from", F.col("end").alias("_to"),
+    sides = mentions.select("_key", "entity", F.xxhash64("text").alias("page"), "_from", F.col("end").alias("_to"),
                             F.expr("substring(text, _from + 1, start - _from)").alias("left"), F.expr(f"substring(text, end + 1, {CONTEXT})").alias("right"))
     moved = lambda found, by: F.transform(found, lambda s: F.struct(F.lower(s["value"]).alias("term"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end")))
     terms = F.concat(moved(located(F.col("left"), r"(?<=[^\p{L}])\p{L}{3,}"), F.col("_from")), moved(located(F.col("right"), r"(?<!\p{L})\p{L}{3,}+(?=[^\p{L}])"), F.col("_to")))
-    return sides.select("_key", "entity", F.xxhash64("left", "right").alias("place"), F.explode(terms).alias("t")).select("_key", "entity", "place", "t.*")
+    return sides.select("_key", "entity", "page", F.xxhash64("left", "right").alias("place"), F.explode_outer(terms).alias("t")).select("_key", "entity", "page", "place", "t.*")
 
 
 def disclosing_terms(contexts: DataFrame, docs: DataFrame, min_contexts: int, threshold: float) -> DataFrame:
     """Pairs ``entity, term, disclosure`` at or above ``threshold``.
 
-    Equal surroundings count once, so copies of a page are no evidence. A
-    pair needs ``min_contexts`` different ones; how often a term occurs is
-    counted over all documents.
+    A pair needs ``min_contexts`` different surroundings, so copies of a
+    page are no evidence. Pairs, terms, entities and the total are all
+    counted in different texts, so copies don't shift the measure either.
     """
-    together = stage(contexts.groupBy("entity", "term", "place").agg(F.lit(1).alias("_one")).groupBy("entity", "term").agg(F.count("*").alias("both"))
-                     .where(F.col("both") >= min_contexts), "together")
+    together = stage(contexts.where("term is not null").groupBy("entity", "term").agg(F.count_distinct("page").alias("both"), F.count_distinct("place").alias("places"))
+                     .where(F.col("places") >= min_contexts).drop("places"), "together")
     if together.isEmpty():
         return together.withColumn("disclosure", F.lit(1.0))
-    entities = contexts.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
+    entities = contexts.groupBy("entity").agg(F.count_distinct("page").alias("of_entity"))
+    pages = stage(docs.where("text is not null").groupBy(F.xxhash64("text").alias("page")).agg(F.count("*").alias("copies")), "different-texts")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})")))
-    of_term = (docs.select(F.explode(words).alias("term")).join(together.select("term").distinct(), "term", "left_semi")
-               .groupBy("term").agg(F.count("*").alias("of_term")))
-    n = docs.count()
+    # Each of a text's copies has its share of one, so the texts themselves needn't be brought together.
+    of_term = (docs.withColumn("page", F.xxhash64("text")).join(pages.where("copies > 1"), "page", "left")
+               .select(F.explode(words).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+               .join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("of_term")))
+    n = pages.count()
     information = F.log(F.lit(n) / F.col("of_entity"))
     shared = F.log(F.col("both") * n / (F.greatest("of_term", "both") * F.col("of_entity")))
     return (together.join(entities, "entity").join(of_term, "term").withColumn("disclosure", F.when(information > 0, shared / information))

@@ -47,6 +47,16 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert pii.sanitise(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_do_not_hide_a_telling_term(spark):
+    # Invented name and address; one of three pages has 40 copies.
+    pages = [f"{w}one asked, Zanzibaro of boss@firm.example replied {w}two" for w in ("first", "second", "third")]
+    texts = [*pages, *pages[:1] * 40, *(f"someone asked about number {i} and someone replied" for i in range(60))]
+    clean = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.text for r in clean.collect()}
+    assert all("Zanzibaro" not in t for t in found.values())
+    assert all("asked" in t and "replied" in t for t in found.values())
+
+
 def test_contamination_matches_a_window_search(spark):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = [(1, item), (2, item), (2, item), (3, "three short words"), (4, ""), (5, None), (None, item), (6, "a a a a a a a a a a a")]
