@@ -5,7 +5,7 @@ beside an entity discloses it if the two occur together far more often than
 the term occurs elsewhere. The measure is the pointwise mutual information
 of term and entity over the corpus, as a share of the entity's own
 information: 1 means that whoever reads the term knows the entity. Terms
-above a threshold are generalised or removed next to the entity.
+above a threshold are generalised or removed wherever they occur.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A word that can be a term.
+WORD = r"(?<!\p{L})\p{L}{3,}+"
 #: Characters before and after an entity in which terms count as its context.
 CONTEXT = 60
 #: Kind of the spans that the disclosure measure adds.
@@ -48,7 +50,7 @@ CHECKS = {
 }
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern, left to right, as ``start, end, value`` in code points, end exclusive."""
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
     none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
@@ -103,7 +105,7 @@ def disclosing_terms(contexts: DataFrame, docs: DataFrame, min_contexts: int, th
         return together.withColumn("disclosure", F.lit(1.0))
     entities = contexts.groupBy("entity").agg(F.count_distinct("page").alias("of_entity"))
     pages = stage(docs.where("text is not null").groupBy(F.xxhash64("text").alias("page")).agg(F.count("*").alias("copies")), "different-texts")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})")))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
     # Each of a text's copies has its share of one, so the texts themselves needn't be brought together.
     of_term = (docs.withColumn("page", F.xxhash64("text")).join(pages.where("copies > 1"), "page", "left")
                .select(F.explode(words).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
@@ -115,6 +117,18 @@ def disclosing_terms(contexts: DataFrame, docs: DataFrame, min_contexts: int, th
             .where(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
 
 
+def _words_to_replace(rows: DataFrame, telling: DataFrame, remove_at: float) -> DataFrame:
+    """The telling terms of each text that has any, as it writes them: ``_key``, a ``pattern`` that finds them and the ``removed`` ones.
+
+    A term that tells of several entities is treated as for the one it tells most about.
+    """
+    terms = telling.groupBy("term").agg((F.max("disclosure") >= remove_at).alias("remove"))
+    written = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    held = rows.select("_key", F.explode(written).alias("word")).withColumn("term", F.lower("word")).join(terms, "term")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.collect_set("word"), "|"), F.lit(r")(?!\p{L})"))
+    return held.groupBy("_key").agg(pattern.alias("pattern"), F.collect_set(F.when(F.col("remove"), F.col("word"))).alias("removed"))
+
+
 def find_personal_data(docs: DataFrame, min_contexts: int = 3, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """Find personal data and the terms that disclose it in ``doc_id, text`` rows.
 
@@ -127,12 +141,11 @@ def find_personal_data(docs: DataFrame, min_contexts: int = 3, generalise_at: fl
     telling = stage(disclosing_terms(contexts, docs, min_contexts, generalise_at), "telling")
     if telling.isEmpty():
         return rows.select("doc_id", "text", "spans", F.col("spans").alias("all_spans"))
-    value = F.when(F.max("disclosure") >= remove_at, F.lit("")).otherwise(F.lit("<TERM>"))
-    added = (contexts.join(telling, ["entity", "term"]).groupBy("_key", "start", "end").agg(value.alias("value"))
-             .groupBy("_key").agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), F.lit(TERM).alias("kind"), "end", "value")).alias("added")))
-    joined = rows.join(stage(added, "added"), "_key", "left")
-    outside = F.filter("added", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return joined.select("doc_id", "text", "spans", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", outside))).alias("all_spans"))
+    joined = rows.join(stage(_words_to_replace(rows, telling, remove_at), "telling-words"), "_key", "left")
+    words = F.filter(located(F.col("text"), F.col("pattern")), lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    added = F.transform(words, lambda t: F.struct(t["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), F.lit(TERM).alias("kind"), t["end"].alias("end"),
+                                                  F.when(F.array_contains("removed", t["value"]), "").otherwise("<TERM>").alias("value")))
+    return joined.select("doc_id", "text", "spans", F.when(F.col("pattern").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", added))).alias("all_spans"))
 
 
 def span_list(spans: Column) -> Column:

@@ -57,6 +57,18 @@ def test_copies_of_a_page_do_not_hide_a_telling_term(spark):
     assert all("asked" in t and "replied" in t for t in found.values())
 
 
+def test_telling_terms_go_wherever_they_occur(spark):
+    # Invented name and address.
+    texts = [f"{w}one asked, Zanzibaro of boss@firm.example replied {w}two" + f" and {w}three" * 20 + " before ZANZIBARO left" for w in ("first", "second", "third")]
+    texts += ["Years later Zanzibaro, or zanzibaro's heirs, replied", "Zanzibarology asked"] + [f"someone asked about number {i} and someone replied" for i in range(300)]
+    clean = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = [r.text for r in clean.orderBy("doc_id").collect()]
+    assert not any(re.search(r"zanzibaro\b", t, re.I) for t in found)
+    assert all(t.endswith("left") and "asked" in t for t in found[:3])
+    assert re.fullmatch("Years later (<TERM>)?, or (<TERM>)?'s heirs, replied", found[3])
+    assert found[4:] == texts[4:]
+
+
 def test_contamination_matches_a_window_search(spark):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = [(1, item), (2, item), (2, item), (3, "three short words"), (4, ""), (5, None), (None, item), (6, "a a a a a a a a a a a")]
