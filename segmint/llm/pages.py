@@ -32,17 +32,24 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "dd",
 CONTAINERS = {"aside", "div", "dl", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
 #: Elements that never belong to the article.
 OUTSIDE = {"aside", "button", "footer", "form", "head", "nav", "select"}
-#: Words of a class, id or role that mark menus, notices, adverts and reader comments.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|"
-                   r"navigation|newsletter|notice|popup|promo|promotion|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+#: Whole names in a class, id or role that mark menus, notices, adverts and reader comments. Names like ``content-sidebar-wrap`` or ``tag-search`` aren't among them.
+MARKS = re.compile(r"(?:(?:article|blog|bottom|email|entry|global|main|mobile|page|post|primary|reader|secondary|site|top|user|widget)[_-]+)*"
+                   r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|"
+                   r"navigation|newsletter|notice|popup|promo|promotion|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe)"
+                   r"(?:[_-]+(?:area|articles?|banner|bar|block|box|buttons?|consent|container|form|icons?|inner|items?|links?|list|menu|modal|notice|popup|posts?|"
+                   r"section|signup|stories|thread|widget|wrap|wrapper|[0-9]+))*", re.I)
+#: Marked names whose elements hold articles that aren't the page's own.
+OF_OTHERS = re.compile("comment|disqus|related|replies", re.I)
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     first: int
     outside: bool
+    marks: list[str] = field(default_factory=list)
+    within: list[Element] = field(default_factory=list)
     parts: list[bytes] = field(default_factory=list)
     last: int = 0
     digest: int = 0
@@ -89,15 +96,41 @@ def parse(html: str | None) -> tuple[list[tuple[int, str]], list[Element]]:
             if tag in {"li", "td", "th", "tr", "dt", "dd"} and open_ and open_[-1].tag == tag:
                 close()
             found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
-            marked = bool(MARKS.search(" ".join(found.get(k, "") for k in ("class", "id", "role")))) and tag not in {"html", "body", "main"}
+            names = " ".join(found.get(k, "") for k in ("class", "id", "role")).split() if tag not in {"html", "body", "main", "article"} else []
             inside = any(e.tag in {"article", "main"} for e in open_)
             hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower()
-            open_.append(Element(tag, len(pieces), marked or hidden or tag in OUTSIDE or (tag == "header" and not inside)))
+            open_.append(Element(tag, len(pieces), hidden or tag in OUTSIDE or (tag == "header" and not inside), [n for n in names if MARKS.fullmatch(n)],
+                                 open_.copy() if tag in {"article", "main"} else []))
     while open_:
         close()
+    _leave_out_marked(pieces, done)
     return pieces, done
 
 
+def _leave_out_marked(pieces: list[tuple[int, str]], elements: list[Element]) -> None:
+    """Put marked elements outside the article, but none that holds the page's ``main`` or its article.
+
+    If every article lies in a marked element, they are the page's own if they hold more text than the unmarked rest.
+    """
+    marked = [e for e in elements if e.marks]
+    if not marked:
+        return
+    own = [e for e in elements if e.tag in {"article", "main"} and e.last > e.first and not e.outside and not any(a.outside for a in e.within)]
+    mains = [e for e in own if e.tag == "main"]
+    articles = [e for e in own if e.tag == "article" and (not mains or any(a in mains for a in e.within)) and not any(OF_OTHERS.search(n) for a in e.within for n in a.marks)]
+    holders = {a for e in mains for a in e.within}
+    if articles and all(any(a.marks and a not in holders for a in e.within) for e in articles):
+        size = [len(text.strip()) for _, text in pieces]
+        rest = size.copy()
+        for e in elements:
+            if e.outside or (e.marks and e not in holders):
+                rest[e.first:e.last] = [0] * (e.last - e.first)
+        if sum(sum(size[e.first:e.last]) for e in articles) > sum(rest):
+            holders |= {a for e in articles for a in e.within}
+    for e in marked:
+        e.outside |= e not in holders
+
+
 def main_text(html: str | None, templates: set[int]) -> str:
     """Article text without the subtrees in ``templates``: a line for each block, white space in it as one space."""
     pieces, elements = parse(html)

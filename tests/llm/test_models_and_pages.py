@@ -84,3 +84,13 @@ def test_page_text_without_site_templates(spark):
     texts = sorted((r.page_id, r.text) for r in found.collect())
     assert texts[:12] == [(i, f"Title {i}\nBody & soul of page {i}\nSame line") for i in range(12)]
     assert texts[12:] == [(50, ""), (51, ""), (52, "Join our club\nKept"), (52, "cut off &am")]
+
+
+def test_layout_names_do_not_remove_the_article():
+    story = "<h1>Title</h1><p>The whole story</p>"
+    for page in (f'<div class="content-sidebar-wrap"><main>{story}</main></div>', f'<div class="site-content no-sidebar"><article>{story}</article></div>',
+                 f'<article class="post category-social tag-search">{story}</article>', f'<div id="search"><div class="sidebar"><main>{story}</main></div></div>',
+                 f'<main><div class="banner"><article>{story}</article></div></main>', f'<div class="content-sidebar-wrap">{story}</div>'):
+        extra = '<div class="sidebar"><p>Short</p></div><div class="related-posts"><article>Another story, longer than this one</article></div><div class="cookie-banner">Accept</div>'
+        assert pages.main_text(page + extra, set()) == "Title\nThe whole story", page
+    assert pages.main_text(f'<div>{story}</div><div class="sidebar"><article>Teaser</article></div>', set()) == "Title\nThe whole story"
