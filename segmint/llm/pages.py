@@ -2,7 +2,7 @@
 
 A site repeats its menus, footers, notices and boxes on many pages. Every
 container element is hashed with all it holds, the hashes are counted per
-host over pages with different texts, and what recurs is deleted. Page parts
+host over different pages and articles, and what recurs is deleted. Page parts
 that say by tag, class or role that they aren't the article go too, which
 covers hosts with few pages. If an ``article`` or ``main`` remains, the text is taken from there.
 """
@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -151,30 +152,72 @@ def main_text(html: str | None, templates: set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
+def evidence(html: str | None) -> tuple[int, set[tuple[int, int]]]:
+    """A hash of the page's text, and for each container that may be a template its digest and what it was seen in.
+
+    That is the page, or for containers inside an article the article, known
+    by its longest block outside the container: an article republished with
+    another date or advert stays the same one. A container with most of the
+    page's article text is no template. On pages without an article, the
+    paragraphs count as its text and the containers with paragraphs as inside.
+    """
+    pieces, elements = parse(html)
+    page = _hash("".join(t for _, t in pieces))
+    containers = [e for e in elements if e.tag in CONTAINERS and e.last > e.first]
+    articles: list[Element] = []
+    for e in reversed(elements):
+        if e.tag in {"article", "main"} and e.last > e.first and not any(a.outside for a in (e, *e.within)) and (not articles or e.last <= articles[-1].first):
+            articles.append(e)
+    body = [0] * len(pieces)
+    for e in articles or [e for e in elements if e.tag == "p" and not e.outside]:
+        body[e.first:e.last] = [len(t.strip()) for _, t in pieces[e.first:e.last]]
+    upto = list(accumulate(body, initial=0))
+    containers = [e for e in containers if 2 * (upto[e.last] - upto[e.first]) <= upto[-1]]
+    seen_in = dict.fromkeys(containers, page)
+    for first, last in [(a.first, a.last) for a in articles] or [(0, len(pieces))]:
+        inner = [e for e in containers if first <= e.first and e.last <= last and (articles or upto[e.last] > upto[e.first])]
+        if inner:
+            blocks: dict[int, list[str]] = {}
+            for block, text in pieces[first:last]:
+                blocks.setdefault(block, []).append(text)
+            lines = {block: " ".join("".join(texts).split()) for block, texts in blocks.items()}
+            longest = [(len(lines[block]), lines[block]) if size else (0, "") for (block, _), size in zip(pieces[first:last], body[first:last], strict=True)]
+            before, after = list(accumulate(longest, max, initial=(0, ""))), list(accumulate(reversed(longest), max, initial=(0, "")))
+            for e in inner:
+                known_by = max(before[e.first - first], after[last - e.last])[1]
+                seen_in[e] = _hash(known_by) if known_by else page
+    return page, {(e.digest, where) for e, where in seen_in.items()}
+
+
 def _subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each container with text on each page: ``key, host, subtree`` and ``page``, a hash of the page's whole text."""
+    """``key, host, subtree, page`` for each possible template on each page, see ``evidence``; and one row with ``whole`` set for the page itself."""
     for batch in batches:
         rows = []
         for key, host, html in zip(batch["key"], batch["host"], batch["html"], strict=True):
-            pieces, elements = parse(html)
-            page = xxhash.xxh64_intdigest("".join(t for _, t in pieces).encode("utf-8", "replace")) - (1 << 63)
-            rows += [(key, host, d, page) for d in {e.digest for e in elements if e.tag in CONTAINERS and e.last > e.first}]
-        yield pd.DataFrame(rows, columns=["key", "host", "subtree", "page"])
+            page, found = evidence(html)
+            rows += [(key, host, page, page, True), *((key, host, subtree, where, False) for subtree, where in found)]
+        yield pd.DataFrame(rows, columns=["key", "host", "subtree", "page", "whole"])
 
 
-def extract_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``, one row per row of ``page_id, url, html``.
 
-    A subtree is a template of its host if at least ``min_pages`` pages with
-    different texts have it. Pages without a host share one. Null and empty
+    A subtree is a template of its host if at least ``min_pages`` different
+    pages or articles have it, and ``min_share`` of the host's pages. Pages without a host share one. Null and empty
     pages, and pages without an article's text, give an empty text.
     """
     pages = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("key"))
     seen = stage(pages.select("key", F.coalesce(F.regexp_extract("url", HOST, 1), F.lit("")).alias("host"), "html")
-                 .mapInPandas(_subtrees, "key long, host string, subtree long, page long"), "subtrees")
-    templates = stage(seen.select("host", "subtree", "page").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-                      .where(F.col("pages") >= min_pages).select("host", "subtree"), "templates")
-    of_page = stage(seen.select("key", "host", "subtree").join(templates, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("templates")), "page-templates")
+                 .mapInPandas(_subtrees, "key long, host string, subtree long, page long, whole boolean"), "subtrees")
+    counts = seen.select("whole", "host", "subtree", "page").distinct().groupBy("whole", "host", "subtree").agg(F.count("*").alias("pages"))
+    often = stage(counts.where(~F.col("whole") & (F.col("pages") >= min_pages)).select("host", "subtree", "pages"), "recurring")
+    hosts = counts.where("whole").groupBy("host").agg((F.count("*") * min_share).alias("enough")).where(F.col("enough") > min_pages)
+    templates = stage(often.join(hosts, "host", "left").where(F.col("pages") >= F.coalesce("enough", F.lit(0))).select("host", "subtree"), "templates")
+    of_page = stage(seen.where("not whole").select("key", "host", "subtree").join(templates, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("templates")), "page-templates")
 
     @F.pandas_udf("string")
     def extracted(html: pd.Series, templates: pd.Series) -> pd.Series:

@@ -94,3 +94,22 @@ def test_layout_names_do_not_remove_the_article():
         extra = '<div class="sidebar"><p>Short</p></div><div class="related-posts"><article>Another story, longer than this one</article></div><div class="cookie-banner">Accept</div>'
         assert pages.main_text(page + extra, set()) == "Title\nThe whole story", page
     assert pages.main_text(f'<div>{story}</div><div class="sidebar"><article>Teaser</article></div>', set()) == "Title\nThe whole story"
+
+
+def test_shared_article_content_is_no_template(spark):
+    box, table = "<div>Join our club</div>", "<table><tr><td>Yen<td>Euro</table>"
+    body = "<section><p>A long report that many pages print again</section><section><p>It has a second part</section>"
+    copies = [f"<article><h1>Report</h1><div>{body}</div><p>Day {i}</p>{box}</article>" for i in range(12)]
+    parts = [f"<article><h1>Report</h1>{body}<p>Day {i}</p>{box}</article>" for i in range(12)]
+    plain = [f"<div>{body}</div><p>Day {i}</p>{box}" for i in range(12)]
+    others = [f"<article><p>Story number {i} of this large site</p>{table if i < 10 else ''}{box}</article>" for i in range(1100)]
+    rows = [(site * 10_000 + i, f"https://site{site}.example/{i}", html) for site, pages_ in enumerate((copies, parts, plain, others)) for i, html in enumerate(pages_)]
+    # The first three sites also have articles of their own with the box.
+    rows += [(90_000 + i, f"https://site{i % 3}.example/own{i}", f"<article><p>Own story number {i} of the site</p>{box}</article>") for i in range(60)]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    report = "A long report that many pages print again\nIt has a second part"
+    for i in range(12):
+        assert found[i] == found[10_000 + i] == f"Report\n{report}\nDay {i}"
+        assert found[20_000 + i] == f"{report}\nDay {i}"
+    assert all(found[30_000 + i] == f"Story number {i} of this large site" + "\nYen\nEuro" * (i < 10) for i in range(1100))
+    assert all(found[90_000 + i] == f"Own story number {i} of the site" for i in range(60))
