@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -22,6 +22,8 @@ WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Longest character sequence of the fallback, with the marks for a word's start and end.
 LONGEST = 5
+#: Training rows that each language may have, however many languages there are.
+LEAST_ROWS = 25
 #: Unseen words whose scores a task remembers.
 REMEMBERED = 200_000
 
@@ -72,10 +74,11 @@ class LanguageModel:
             self.remembered[word] = got
         return got
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, score, and whether the text has letters but none that the model knows."""
         words = Counter(WORD.findall((text or "").lower()))
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, bool(words)
         known, rows, times = self.tables[0], [], []
         total = np.zeros(len(self.languages))
         for word, n in words.items():
@@ -88,7 +91,7 @@ class LanguageModel:
         if rows:
             total += np.asarray(times) @ self.scores[0][rows]
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), not total.any()
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,28 +109,40 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(labelled: DataFrame, max_documents: int = 4000, min_count: int = 3) -> LanguageModel:
     """Learn a model from ``doc_id, text, lang`` rows.
 
-    At most ``max_documents`` rows are used, those with the smallest hashes
-    of their ids, so the model has a bounded size. Rows with a null text or
+    About ``max_documents`` rows are used, so the model has a bounded size.
+    Every language gives equally many, or all it has, so rare ones are learned
+    too; those with the smallest hashes are taken. Rows with a null text or
     language teach nothing; without any row, every text is undetermined.
     """
-    sample = (labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_documents).select("lang", "text"))
+    named = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("doc_id", "text").alias("place"))
+    sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
+    each, left = 0, max(max_documents, LEAST_ROWS * len(sizes))
+    for i, size in enumerate(sorted(sizes.values())):
+        each = max(each, min(size, left // (len(sizes) - i)))
+        left -= min(size, left // (len(sizes) - i))
+    # Hashes below a limit hold about twice the rows needed, so that ranking them is a small job for the commonest language too.
+    limits = labelled.sparkSession.createDataFrame([(lang, (min(1.0, (2 * each + 50) / size) * 2 - 1) * 2.0 ** 63) for lang, size in sizes.items()], "lang string, below double")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    sample = named.join(F.broadcast(limits), "lang").where(F.col("place").cast("double") <= F.col("below")).withColumn("rank", rank).where(F.col("rank") <= each).select("lang", "text")
     counts = (sample.repartition(8).mapInPandas(_count_terms, "lang string, n int, term string, count long")
               .groupBy("lang", "n", "term").agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("n") == 1)))
     return LanguageModel.from_counts(counts.toPandas())
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """Struct ``lang_pred, score``; ``und`` and 0 for a text that is null or has no letter. Ties go to the first name."""
-    @F.pandas_udf("lang_pred string, score double")
+    """Struct ``lang_pred, score, unknown``; ``und`` and 0 for a text that is null or has no letter. Ties go to the first name.
+
+    ``unknown`` tells that the text has letters, but the model knows none of them.
+    """
+    @F.pandas_udf("lang_pred string, score double, unknown boolean")
     def identified(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "unknown"])
 
     return identified(text)
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Keep documents whose language can be told: not ``und`` and with a score of at least ``min_score``."""
+    """Keep documents whose language can be told, with a score of at least ``min_score``, and those in letters that the model never saw."""
     model = train(docs)
     found = identify(F.col("text"), model)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    return docs.where(((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)) | found["unknown"])

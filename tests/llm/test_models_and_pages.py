@@ -54,6 +54,17 @@ def test_odd_texts_get_defined_scores(spark):
     assert all(r.score == 0 for r in toxicity.toxicity_scores(docs, toxicity.train(docs, labels)).collect())
 
 
+def test_rare_and_unnamed_languages_are_kept(spark):
+    common = [(i, "the cat and the dog went home", "en") for i in range(600)] + [(1000 + i, "die Katze und der Hund gingen heim", "de") for i in range(600)]
+    rare = [(2000 + i, "кошка и собака пошли домой", "ru") for i in range(3)]
+    docs = spark.createDataFrame([*common, *rare, (3000, "η γάτα και ο σκύλος", None), (3001, "12 !", None)], "doc_id long, text string, lang string")
+    model = language.train(docs, max_documents=60)
+    assert model.languages == ["de", "en", "ru"]
+    assert model.predict("собака и кошка")[0] == "ru"
+    assert language.keep_identified(docs).count() == 1204
+    assert language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 1204
+
+
 def test_convolution_covers_the_end_of_a_text():
     net = quality.fit(["good text " * 9 + "###", "good text " * 9] * 20, np.array([0, 1] * 20), epochs=30)
     assert net.score("good text " * 9 + "###") < 0.5 < net.score("good text " * 9)
