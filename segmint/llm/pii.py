@@ -22,8 +22,9 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word that can be a term.
-WORD = r"(?<!\p{L})\p{L}{3,}+"
+#: Characters of words, and a word that can be a term.
+LETTER = r"[\p{L}\p{M}\p{N}]"
+WORD = f"(?<!{LETTER}){LETTER}{{2,}}+"
 #: Characters before and after an entity in which terms count as its context.
 CONTEXT = 60
 #: Kind of the spans that the disclosure measure adds.
@@ -80,15 +81,17 @@ def pattern_spans(text: Column) -> Column:
 def _contexts(found: DataFrame) -> DataFrame:
     """Terms near each entity: ``_key, entity, page`` (a hash of the text), ``place`` (a hash of the surroundings) and the term's ``term, start, end``.
 
-    Words that the edge of the context cuts don't count, nor do words of two letters. A mention without terms has one row with nulls.
+    Words that reach beyond the context don't count, nor do single letters. A mention without terms has one row with nulls.
     """
     mentions = found.select("_key", "text", F.explode("spans").alias("s")).select(
         "_key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), "s.start", "s.end",
-        F.greatest(F.col("s.start") - CONTEXT, F.lit(0)).alias("_from"), "text")
+        F.greatest(F.col("s.start") - CONTEXT - 1, F.lit(0)).alias("_from"), "text")
     sides = mentions.select("_key", "entity", F.xxhash64("text").alias("page"), "_from", F.col("end").alias("_to"),
-                            F.expr("substring(text, _from + 1, start - _from)").alias("left"), F.expr(f"substring(text, end + 1, {CONTEXT})").alias("right"))
+                            F.expr("substring(text, _from + 1, start - _from)").alias("left"), F.expr(f"substring(text, end + 1, {CONTEXT + 1})").alias("right"))
     moved = lambda found, by: F.transform(found, lambda s: F.struct(F.lower(s["value"]).alias("term"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end")))
-    terms = F.concat(moved(located(F.col("left"), r"(?<=[^\p{L}])\p{L}{3,}"), F.col("_from")), moved(located(F.col("right"), r"(?<!\p{L})\p{L}{3,}+(?=[^\p{L}])"), F.col("_to")))
+    left = F.filter(located(F.col("left"), WORD), lambda s: (s["start"] > 0) | (F.length("left") <= CONTEXT))
+    right = F.filter(located(F.col("right"), WORD), lambda s: s["end"] <= CONTEXT)
+    terms = F.concat(moved(left, F.col("_from")), moved(right, F.col("_to")))
     return sides.select("_key", "entity", "page", F.xxhash64("left", "right").alias("place"), F.explode_outer(terms).alias("t")).select("_key", "entity", "page", "place", "t.*")
 
 
@@ -125,7 +128,7 @@ def _words_to_replace(rows: DataFrame, telling: DataFrame, remove_at: float) ->
     terms = telling.groupBy("term").agg((F.max("disclosure") >= remove_at).alias("remove"))
     written = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     held = rows.select("_key", F.explode(written).alias("word")).withColumn("term", F.lower("word")).join(terms, "term")
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.collect_set("word"), "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join(F.collect_set("word"), "|"), F.lit(f")(?!{LETTER})"))
     return held.groupBy("_key").agg(pattern.alias("pattern"), F.collect_set(F.when(F.col("remove"), F.col("word"))).alias("removed"))
 
 

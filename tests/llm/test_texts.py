@@ -69,6 +69,16 @@ def test_telling_terms_go_wherever_they_occur(spark):
     assert found[4:] == texts[4:]
 
 
+def test_short_names_and_names_at_the_edge_of_a_text_are_terms(spark):
+    # Invented names and addresses.
+    texts = [t for w in ("first", "second", "third") for t in (f"Zanzibaro boss@firm.example {w}", f"{w} clerk@firm.example Quimbolo", f"{w} asked Xu at chief@firm.example", f"{w} asked zed77 of night@firm.example")]
+    texts += [f"first, second or third asked at number {i} of the firm" for i in range(300)]
+    clean = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = [r.text for r in clean.orderBy("doc_id").collect()]
+    assert not any(name in t for t in found for name in ("Zanzibaro", "Quimbolo", "Xu", "zed77"))
+    assert found[12:] == texts[12:]
+
+
 def test_contamination_matches_a_window_search(spark):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     items = [(1, item), (2, item), (2, item), (3, "three short words"), (4, ""), (5, None), (None, item), (6, "a a a a a a a a a a a")]
