@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm import decontaminate, language, mixing, pages, pii, quality, simhash, toxicity, vectors, warc
+from segmint.llm import decontaminate, language, line_dedup, mixing, pages, phrases, pii, quality, resample, simhash, toxicity, vectors, warc
 from segmint.llm.common import new_shared_folder, read_corpus
 
 
@@ -85,3 +85,19 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings of equal label with a cosine of at least 0.98."""
     found = vectors.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), min_cosine=0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language of the documents."""
+    return phrases.collocations(read_corpus(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that every document loses because ten documents have them, and a digest of the rest."""
+    kept = line_dedup.drop_common_lines(read_corpus(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for resembling the benchmark texts, and its rank in a sample of a tenth."""
+    return resample.resample(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
