@@ -65,6 +65,12 @@ class ShopConfig:
     scoring_date: _dt.date = _dt.date(2026, 4, 30)
     #: First log day that counts for access spans; None reads the whole logs.
     access_since: _dt.date | None = None
+    #: Log days around a day that can hold app rows of its sessions: rows are logged up to three days late.
+    app_slack_days: int = 4
+    #: Log days before a day that can hold web visits reaching into it.
+    visit_slack_days: int = 1
+    #: Last day of activity in the logs; outcomes that need later days aren't known.
+    last_log_date: _dt.date = _dt.date(2026, 4, 30)
     # Audience segment names of send groups 2, 1 and 0.
     segment_names: tuple[tuple[int, str], ...] = (
         (2, "stage2_high_customer"),

@@ -21,14 +21,14 @@ from segmint.operators import flatten
 from segmint.operators.ordering import attach_scalars
 from segmint.plans import (
     access_state, audience, evaluate, features, identity, labels, models, preprocess, profile, purchases,
-    screens,
+    response, retention, screens,
 )
 from segmint.plans.cohort import feature_columns
 from segmint.plans.pipeline import ShopPipeline
 from segmint.sources.sinks import (
     latest_version, new_version, publish, replace_table, write_day, write_id_log, write_json_lines,
 )
-from segmint.sources.tables import ShopTables, read_csv, read_id_log, read_table
+from segmint.sources.tables import ShopTables, read_csv, read_id_log, read_table, scan_dates
 from segmint.streaming.access_stream import read_state, run_access_stream
 
 CFG = DEFAULT_CONFIG
@@ -99,6 +99,18 @@ def run_device_access_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current()
 
 
+def run_device_access_day(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.last_log_date) -> DataFrame:
+    """Merge one run date, and any missing day before it, into the access state; report every merged day."""
+    p, t = _p(spark, data_dir), _t(spark, data_dir)
+    return access_state.merge_run_date(access_state.AccessStateTable(spark, p.path("device_access_days")), t.app_events, t.web_sessions, run_date, CFG)
+
+
+def run_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts of devices and their activity in later weeks."""
+    t = _t(spark, data_dir)
+    return retention.retention_cohorts(t.app_events, t.web_sessions, CFG)
+
+
 def run_device_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs into the access state until all available files are read."""
     p = _p(spark, data_dir)
@@ -110,6 +122,13 @@ def run_device_access_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohort tables
 
+def run_daily_features(spark: SparkSession, data_dir: str, start_date: _dt.date | None = None, end_date: _dt.date | None = None) -> DataFrame:
+    """Build the dated feature table's dates from ``start_date`` to ``end_date`` (default: all); return the whole table."""
+    p = _p(spark, data_dir)
+    p.build_daily_features(start_date, end_date)
+    return p.daily_features()
+
+
 def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every feature table, write the 46-column training table and its CSV export."""
     p = _p(spark, data_dir)
@@ -242,6 +261,11 @@ def run_user_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).user_platforms()
 
 
+def run_person_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices of every person, connected through shared accounts."""
+    return _p(spark, data_dir).person_devices()
+
+
 # ---------------------------------------------------------------- purchases and labels
 
 def run_current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +280,17 @@ def run_customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.customer_value_ranking(_p(spark, data_dir).purchase_summary())
 
 
+def run_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known buyers scored by recency, frequency and spend."""
+    return purchases.rfm_segments(_p(spark, data_dir).purchase_summary(), CFG.order_cutoff)
+
+
+def run_coupon_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases within a week of a coupon delivery, per coupon type."""
+    t = _t(spark, data_dir)
+    return response.coupon_response(t.app_events, t.coupons, t.coupon_rules, t.customers, _p(spark, data_dir).current_order_lines())
+
+
 def run_device_access_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).device_access_spans()
 
@@ -504,19 +539,32 @@ def run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("device_id", "retained", F.col("score").alias("probability"), "prediction")
 
 
-def score_day(spark: SparkSession, data_dir: str, run_date: _dt.date) -> DataFrame:
-    """Score one day's new devices with the saved model, which must exist; replace that day's predictions only."""
+def score_days(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Score the new devices of each day from ``start`` to ``end`` in one pass with the saved model, which must exist.
+
+    Each day's predictions replace its own partition only. Returns those days' predictions.
+    """
     p = _p(spark, data_dir)
     model = PipelineModel.load(f"{saved_model(spark, data_dir)}/model")
-    scored = models.score_with_saved(model, p.scoring_set(run_date))
-    out = scored.select("device_id", "push_id", F.lit(run_date).alias("run_date"),
+    scored = models.score_with_saved(model, p.scoring_set(start, end))
+    out = scored.select("device_id", "push_id", F.col("first_device_date").alias("run_date"),
                         F.col("_p").alias("probability"), F.col("_pred").alias("prediction"),
                         F.col("_outlier").alias("outlier"))
     target = p.path("predictions")
     write_day(out, target, "run_date")
-    day = spark.read.parquet(target).where(F.col("run_date") == F.lit(run_date))
-    return day.select("device_id", "push_id", F.col("run_date").cast("date"), "probability",
-                      F.col("prediction").cast("int"), "outlier")
+    days = scan_dates(spark.read.schema(out.schema).parquet(target), "run_date", start, end)
+    return days.select("device_id", "push_id", "run_date", "probability", F.col("prediction").cast("int"), "outlier")
+
+
+def score_day(spark: SparkSession, data_dir: str, run_date: _dt.date) -> DataFrame:
+    """Score one day's new devices with the saved model, which must exist; replace that day's predictions only."""
+    return score_days(spark, data_dir, run_date, run_date)
+
+
+def run_prediction_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every day after the training month with the saved model and compare with what the devices later did."""
+    scored = score_days(spark, data_dir, CFG.cohort_end, CFG.last_log_date)
+    return evaluate.monitor_predictions(scored, _p(spark, data_dir).device_labels(), CFG)
 
 
 def run_daily_scoring(spark: SparkSession, data_dir: str, run_date: _dt.date = CFG.scoring_date) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from segmint.operators import flatten
 from segmint.plans import (
-    audience, cohort, evaluate, features, identity, labels, preprocess, profile, purchases, screens,
+    audience, cohort, evaluate, features, identity, labels, preprocess, profile, purchases, response, retention, screens,
 )
 
 _T = cohort.TRAINING_SET_SQL
@@ -49,6 +49,11 @@ ORACLE_SQL: dict[str, str] = {
     "device_labels": labels.DEVICE_LABELS_SQL,
     "device_access_upsert": labels.DEVICE_ACCESS_STATE_SQL,
     "device_access_stream": labels.DEVICE_ACCESS_STATE_SQL,
+    "coupon_response": response.COUPON_RESPONSE_SQL,
+    "retention_cohorts": retention.RETENTION_COHORTS_SQL,
+    "rfm_segments": purchases.RFM_SEGMENTS_SQL,
+    "device_access_day": labels.DEVICE_ACCESS_DAY_SQL,
+    "daily_features": cohort.DAILY_FEATURES_SQL,
     "training_set": cohort.TRAINING_SET_SQL,
     "scoring_set": cohort.SCORING_SET_SQL,
     "retention_by_platform": cohort.RETENTION_BY_PLATFORM_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import param_string
 from segmint.plans import features as _features, labels as _labels, screens as _screens
+from segmint.sources.tables import scan_dates
 
 _KEY = ["device_id", "date"]
 
@@ -38,48 +39,49 @@ def _total(cols: list[str]) -> Column:
     return out
 
 
-def feature_columns(cfg: ShopConfig = DEFAULT_CONFIG) -> list[str]:
-    """The 43 feature columns of the training table, in order (visitor_type last)."""
+def daily_columns(cfg: ShopConfig = DEFAULT_CONFIG) -> list[str]:
+    """The feature columns that a device has for each day, in order."""
     return (["screen_count", "session_count", "cart_total"]
             + [n for n, _ in cfg.category_columns] + ["cat_total"]
             + list(cfg.coupon_types)
             + ["urban", "search_total", "first_party_views", "first_party"]
             + [n for n, _ in cfg.price_tiers]
-            + ["fast_total", "avg_review_verified", "avg_rating", "visitor_type"])
+            + ["fast_total", "avg_review_verified", "avg_rating"])
 
 
-def _feature_frames(f: FeatureTables, cfg: ShopConfig, window: tuple[_dt.date, _dt.date] | None):
-    def w(df: DataFrame) -> DataFrame:
-        if window is None:
-            return df
-        return df.where((F.col("date") >= F.lit(window[0])) & (F.col("date") < F.lit(window[1])))
+def feature_columns(cfg: ShopConfig = DEFAULT_CONFIG) -> list[str]:
+    """The 43 feature columns of the training table, in order (visitor_type last)."""
+    return [*daily_columns(cfg), "visitor_type"]
 
-    search = w(f.search).select(*_KEY, _total(["android_search", "ios_search", "mobile_search",
-                                               "desktop_search"]).alias("search_total"))
+
+def daily_features(f: FeatureTables, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per (date, device_id) in any feature table, with the columns of all; NULL where a table has no row.
+
+    The tables are stacked and each key's rows folded into one, which takes
+    a single shuffle however many tables there are.
+    """
+    platforms = ("android", "ios", "mobile", "desktop")
     frames = [
-        w(f.screens).select(*_KEY, "screen_count", "session_count"),
-        w(f.cart).select(*_KEY, _total(["android_cart", "ios_cart", "mobile_cart", "desktop_cart"])
-                         .alias("cart_total")),
-        w(f.category).select(*_KEY, *[n for n, _ in cfg.category_columns], "cat_total"),
-        w(f.coupon).select(*_KEY, *cfg.coupon_types),
-        w(f.urban).select(*_KEY, "urban"),
-        w(f.first_party).select(*_KEY, "first_party_views", "first_party"),
-        w(f.tier).select(*_KEY, *[n for n, _ in cfg.price_tiers]),
-        w(f.fast).select(*_KEY, _total(["android_fast", "ios_fast", "mobile_fast", "desktop_fast"])
-                         .alias("fast_total")),
-        w(f.review).select(*_KEY, "avg_review_verified", "avg_rating"),
+        f.screens.select(*_KEY, "screen_count", "session_count"),
+        f.cart.select(*_KEY, _total([f"{p}_cart" for p in platforms]).alias("cart_total")),
+        f.category.select(*_KEY, *[n for n, _ in cfg.category_columns], "cat_total"),
+        f.coupon.select(*_KEY, *cfg.coupon_types),
+        f.urban.select(*_KEY, "urban"),
+        f.search.select(*_KEY, _total([f"{p}_search" for p in platforms]).alias("search_total")),
+        f.first_party.select(*_KEY, "first_party_views", "first_party"),
+        f.tier.select(*_KEY, *[n for n, _ in cfg.price_tiers]),
+        f.fast.select(*_KEY, _total([f"{p}_fast" for p in platforms]).alias("fast_total")),
+        f.review.select(*_KEY, "avg_review_verified", "avg_rating"),
     ]
-    return search, frames
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked.groupBy("date", "device_id").agg(*[F.max(c).alias(c) for c in daily_columns(cfg)])
 
 
-def training_set(labels: DataFrame, features: FeatureTables, cfg: ShopConfig = DEFAULT_CONFIG,
+def training_set(labels: DataFrame, daily: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG,
                  start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
-    """First-day features of new, searching devices with the retention label.
-
-    Every join uses the same (device_id, date) keys, so the cohort spine is
-    shuffled once and each feature table once; feature tables are cut to
-    the cohort window before the shuffle.
-    """
+    """First-day features of new, searching devices with the retention label."""
     start = start or cfg.cohort_start
     end = end or cfg.cohort_end
     spine = (labels.where((F.col("purchase_gap").isNull() | (F.col("purchase_gap") > 0))
@@ -88,28 +90,26 @@ def training_set(labels: DataFrame, features: FeatureTables, cfg: ShopConfig = D
                           & (F.col("first_access_date") < F.lit(end)))
                    .select("device_id", F.col("first_device_date").alias("date"), "visitor_type",
                            "return_gap"))
-    search, frames = _feature_frames(features, cfg, (start, end))
-    out = spine.join(search.where(F.col("search_total") > 0), _KEY, "inner")
-    for fr in frames:
-        out = out.join(fr, _KEY, "left")
+    searched = daily.where((F.col("search_total") > 0) & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
     retained = F.when(F.col("return_gap") >= F.lit(cfg.retention_days), 1).otherwise(0).cast("int")
-    return out.select("device_id", *feature_columns(cfg), retained.alias("retained"))
+    return spine.join(searched, _KEY).select("device_id", *feature_columns(cfg), retained.alias("retained"))
 
 
-def scoring_set(labels: DataFrame, features: FeatureTables, app: DataFrame,
-                run_date: _dt.date, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Devices first seen on ``run_date`` with their first-day features, OS and push id."""
-    devices = (labels.where(F.col("first_device_date") == F.lit(run_date))
+def scoring_set(labels: DataFrame, daily: DataFrame, app: DataFrame, start: _dt.date,
+                end: _dt.date | None = None, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Devices first seen from ``start`` to ``end`` with their first-day features, OS and push id.
+
+    ``end`` is inclusive and by default the start day.
+    """
+    end = end or start
+    devices = (labels.where(F.col("first_device_date").between(F.lit(start), F.lit(end)))
                      .select("device_id", F.col("first_device_date").alias("date"), "visitor_type"))
-    push = (app.where(F.col("event_date") == F.lit(run_date))
-               .select(F.col("user_pseudo_id").alias("device_id"),
-                       param_string(F.col("user_properties"), "device_id").alias("push_id"),
-                       F.col("device.operating_system").alias("operating_system"))
-               .distinct())
-    search, frames = _feature_frames(features, cfg, (run_date, run_date + _dt.timedelta(days=1)))
-    out = devices.join(push, "device_id", "left").join(search, _KEY, "left")
-    for fr in frames:
-        out = out.join(fr, _KEY, "left")
+    push = (scan_dates(app, "event_date", start, end)
+            .select(F.col("user_pseudo_id").alias("device_id"), F.col("event_date").alias("date"),
+                    param_string(F.col("user_properties"), "device_id").alias("push_id"),
+                    F.col("device.operating_system").alias("operating_system"))
+            .distinct())
+    out = devices.join(push, _KEY, "left").join(scan_dates(daily, "date", start, end), _KEY, "left")
     return out.select("device_id", "push_id", "operating_system",
                       F.col("date").alias("first_device_date"), *feature_columns(cfg))
 
@@ -192,6 +192,15 @@ FROM spine s JOIN search se ON se.device_id = s.device_id AND se.date = s.date A
 
 TRAINING_SET_SQL = training_set_sql(DEFAULT_CONFIG.cohort_start, DEFAULT_CONFIG.cohort_end)
 
+_TABLES = ["search", "screens", "cart", "category", "coupon", "urban", "first_party", "tier", "fast", "review"]
+DAILY_FEATURES_SQL = f"""
+WITH {_feature_ctes_sql(_dt.date(1970, 1, 1), _dt.date(9999, 12, 31))},
+s AS ({" UNION ".join(f"SELECT date, device_id FROM {t}" for t in _TABLES)})
+SELECT s.date, s.device_id, {_feature_select_sql().removesuffix(", s.visitor_type")}
+FROM s LEFT JOIN search se ON se.device_id = s.device_id AND se.date = s.date
+{_FEATURE_JOINS_SQL}
+"""
+
 _RUN = DEFAULT_CONFIG.scoring_date
 SCORING_SET_SQL = f"""
 WITH {_feature_ctes_sql(_RUN, _RUN + _dt.timedelta(days=1))},

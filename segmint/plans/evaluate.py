@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.operators.ordering import attach_scalars, running_totals
 
 
@@ -163,6 +164,22 @@ def score_histogram(scored: DataFrame, bins: int = 20, score: str = "score") ->
                          F.coalesce(F.col("devices"), F.lit(0)).cast("long").alias("devices")))
 
 
+def monitor_predictions(scored: DataFrame, labels: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per run date: devices, mean probability, predicted and actual returns, and accuracy.
+
+    A device counts once a day however many push ids it has. Outcomes that
+    the logs don't reach yet are NULL.
+    """
+    once = scored.groupBy("run_date", "device_id").agg(F.min("probability").alias("probability"), F.min("prediction").alias("prediction"))
+    returned = F.coalesce(F.col("return_gap") >= F.lit(cfg.retention_days), F.lit(False)).cast("int")
+    known = F.date_add("run_date", cfg.retention_days) <= F.lit(cfg.last_log_date)
+    days = once.join(labels.select("device_id", returned.alias("returned")), "device_id", "left").groupBy("run_date").agg(
+        F.count("*").alias("devices"), F.avg("probability").alias("mean_probability"), F.sum("prediction").cast("long").alias("predicted"),
+        F.sum("returned").cast("long").alias("_retained"), F.avg((F.col("prediction") == F.col("returned")).cast("double")).alias("_accuracy"))
+    return days.select("run_date", "devices", "mean_probability", "predicted", F.when(known, F.col("_retained")).alias("retained"),
+                       F.when(known, F.col("_accuracy")).alias("accuracy"))
+
+
 def send_groups(scored: DataFrame, cutoffs: tuple[float, float], score: str = "probability") -> DataFrame:
     """Send list from scored devices: push id and group 2 / 1 / 0 by score cutoffs.
 

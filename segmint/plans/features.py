@@ -102,13 +102,13 @@ def latest_coupon_rules(coupons: DataFrame) -> DataFrame:
     return coupons.groupBy("code").agg(F.max_by("rule_id", "shard_date").alias("rule_id"))
 
 
-def coupon_events(app: DataFrame, coupons: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct coupon deliveries with a known code, with the rule's action (or NULL)."""
-    ev = (_app_items(app, "coupon_delivery", [param_string(F.col("event_params"), "coupon").alias("code")])
+def coupon_events(app: DataFrame, coupons: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct coupon deliveries with a known code, with the rule's action (or NULL) and the ``keep`` columns of the log."""
+    ev = (_app_items(app, "coupon_delivery", [param_string(F.col("event_params"), "coupon").alias("code"), *map(F.col, keep)])
           .distinct())
     known = ev.join(latest_coupon_rules(coupons), on="code", how="inner")
     return (known.join(rules.select(F.col("id").alias("rule_id"), "simple_action"), on="rule_id", how="left")
-                 .select(*_KEY, "platform", "item", "code", "simple_action"))
+                 .select(*_KEY, "platform", "item", "code", "simple_action", *keep))
 
 
 def coupon_features(app: DataFrame, coupons: DataFrame, rules: DataFrame,
@@ -216,7 +216,10 @@ def product_views(app: DataFrame, web: DataFrame, products: DataFrame,
         "ref_kind", "product_ref", F.col("tier_price").alias("price_tier"),
         F.col("productset_name").alias("product_set"), F.col("cate1").alias("category1"),
         F.col("cate2").alias("category2"), F.col("sub_cate_report").alias("subcategory"))
-    views = _view_candidates(app, web, cfg).join(keys, on=["ref_kind", "product_ref"], how="left")
+    # Views without a reference match nothing; a key of their own spreads them over the join's tasks.
+    apart = F.concat(F.lit("\0"), F.xxhash64("device_id", "ts").cast("string"))
+    views = (_view_candidates(app, web, cfg).withColumn("_ref", F.coalesce("product_ref", apart))
+             .join(keys.withColumnRenamed("product_ref", "_ref"), on=["ref_kind", "_ref"], how="left"))
     return views.select(*VIEW_COLUMNS).distinct()
 
 

@@ -13,6 +13,7 @@ from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import anonymous_to_null, custom_dimension
 from segmint.functions.platforms import web_platform
 from segmint.functions.time import parse_yyyymmdd
+from segmint.operators.components import smallest_connected
 from segmint.operators.flatten import hit_arrays
 
 
@@ -79,6 +80,23 @@ def user_platforms(journey: DataFrame, app_ids: DataFrame, web_ids: DataFrame) -
                            "web_device_id", "web_first_date"))
 
 
+def person_devices(app_ids: DataFrame, web_ids: DataFrame) -> DataFrame:
+    """Each device with the person it belongs to and that person's numbers of devices and accounts.
+
+    Devices that share a user key belong together, over any number of steps.
+    Only devices with several keys link keys, so the graph has no more links
+    than such devices have keys; the smallest key of a group names the person.
+    """
+    rows = app_ids.select("device_id", "user_key", "account_id").unionByName(web_ids.select("device_id", "user_key", "account_id"))
+    keys = rows.groupBy("device_id").agg(F.min("user_key").alias("least"))
+    linked = smallest_connected(rows.join(keys, "device_id").where("user_key <> least").select("least", "user_key"))
+    named = rows.join(linked.withColumnRenamed("name", "user_key"), "user_key", "left").select(
+        "device_id", F.coalesce("smallest", "user_key").alias("person_id"), F.when(F.col("account_id").isNotNull(), F.col("user_key")).alias("account"))
+    sizes = named.groupBy("person_id").agg(F.count_distinct("device_id").alias("device_count"), F.count_distinct("account").alias("account_count"))
+    return (named.groupBy("device_id").agg(F.min("person_id").alias("person_id")).join(sizes, "person_id")
+            .select("device_id", "person_id", "device_count", "account_count"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the function of the same name returns.
 

@@ -7,30 +7,31 @@ from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import anonymous_to_null, custom_dimension
-from segmint.functions.time import hit_micros, local_wallclock
+from segmint.functions.time import hit_micros, local_wallclock, parse_yyyymmdd
 from segmint.operators.flatten import explode_hits
 from segmint.plans.purchases import PURCHASE_SUMMARY_SQL
 from segmint.sources.tables import scan_dates
 
 
 def access_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
-    """(device_id, account_id, micros) for every app event and every non-app web hit.
+    """(source, device_id, account_id, micros, log_day) for every app event and every non-app web hit.
 
     ``cfg.access_since`` leaves out log days before it; both scans skip them.
     """
     if cfg.access_since is not None:
         app = scan_dates(app, "event_date", cfg.access_since)
         web = web.where(F.col("date") >= F.lit(f"{cfg.access_since:%Y%m%d}"))
-    a = app.select(F.col("user_pseudo_id").alias("device_id"),
+    a = app.select(F.lit("app").alias("source"), F.col("user_pseudo_id").alias("device_id"),
                    anonymous_to_null(F.col("user_id")).alias("account_id"),
-                   F.col("event_timestamp").alias("micros"))
+                   F.col("event_timestamp").alias("micros"), F.col("event_date").alias("log_day"))
     hits = explode_hits(web, {"time": "time", "dataSource": "dataSource", "customDimensions": "customDimensions"},
-                        ["fullVisitorId", "visitStartTime"])
+                        ["fullVisitorId", "visitStartTime", "date"])
     w = (hits.where(F.col("h.dataSource").isNotNull() & (F.col("h.dataSource") != F.lit("app")))
-             .select(F.col("fullVisitorId").alias("device_id"),
+             .select(F.lit("web").alias("source"), F.col("fullVisitorId").alias("device_id"),
                      anonymous_to_null(custom_dimension(F.col("h.customDimensions"), cfg.account_dimension))
                      .alias("account_id"),
-                     hit_micros(F.col("visitStartTime"), F.col("h.time")).alias("micros")))
+                     hit_micros(F.col("visitStartTime"), F.col("h.time")).alias("micros"),
+                     parse_yyyymmdd(F.col("date")).alias("log_day")))
     return a.unionByName(w)
 
 
@@ -152,3 +153,17 @@ SELECT device_id, min(account_id) AS account_id, make_timestamp(min(us) + {_OFFS
        make_timestamp(max(us) + {_OFFSET_US}) AS last_seen
 FROM ({ACCESS_ROWS_SQL}) GROUP BY device_id
 """
+
+#: What a run for the last log date reports, in DuckDB SQL.
+DEVICE_ACCESS_DAY_SQL = f"""
+WITH seen AS (
+  SELECT event_date AS day, user_pseudo_id AS device_id FROM app_events
+  UNION
+  SELECT strptime(date, '%Y%m%d')::DATE, fullVisitorId
+  FROM web_sessions WHERE len(list_filter(hits, lambda h: h.dataSource IS NOT NULL AND h.dataSource <> 'app')) > 0
+),
+ranked AS (SELECT day, row_number() OVER (PARTITION BY device_id ORDER BY day) AS n FROM seen),
+days AS (SELECT day, count(*) FILTER (n = 1) AS inserted, count(*) FILTER (n > 1) AS updated FROM ranked GROUP BY day)
+SELECT day, inserted, updated, CAST(sum(inserted) OVER (ORDER BY day) AS BIGINT) AS devices FROM days
+WHERE day <= DATE '{DEFAULT_CONFIG.last_log_date.isoformat()}'
+"""

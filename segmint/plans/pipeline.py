@@ -15,13 +15,16 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.plans import cohort, features, identity, labels, purchases, screens
-from segmint.sources.sinks import job_dir, new_version, replace_table, write_csv
-from segmint.sources.tables import ShopTables
+from segmint.sources.sinks import cut_lineage, job_dir, new_version, replace_table, write_csv, write_day
+from segmint.sources.tables import ShopTables, scan_dates
 
 _BUILT: dict[tuple, dict[str, str]] = {}
+#: Date ranges of the dated feature table that this application has built, with their settings.
+_DATED: dict[tuple, list[tuple[_dt.date, _dt.date, ShopConfig]]] = {}
 _LOCK = threading.RLock()
 
 
@@ -39,6 +42,7 @@ class ShopPipeline:
         """Drop the record of built tables (they are rebuilt on next use)."""
         with _LOCK:
             _BUILT.clear()
+            _DATED.clear()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -104,13 +108,46 @@ class ShopPipeline:
         return self.table("screen_view_features", lambda: screens.screen_view_features(
             self.tables.app_events, t.web_pages, self.cfg))
 
-    def feature_tables(self) -> cohort.FeatureTables:
+    def _features_of(self, start: _dt.date | None, end: _dt.date | None) -> cohort.FeatureTables:
+        """Feature tables of the days from ``start`` to ``end``, read from no more log days than they need."""
+        t, cfg = self.tables, self.cfg
+
+        def day(date: _dt.date | None, more: int) -> _dt.date | None:
+            return date and date + _dt.timedelta(days=more)
+
+        def visits(first: _dt.date | None) -> DataFrame:
+            return scan_dates(t.web_sessions, "date", first and f"{first:%Y%m%d}", end and f"{end:%Y%m%d}")
+
+        app, web = scan_dates(t.app_events, "event_date", start, end), visits(start)
+        around = scan_dates(t.app_events, "event_date", day(start, -cfg.app_slack_days), day(end, cfg.app_slack_days))
+        views = cut_lineage(scan_dates(features.product_views(app, visits(day(start, -cfg.visit_slack_days)), t.products, cfg), "date", start, end))
         return cohort.FeatureTables(
-            screens=self.screen_view_features(), cart=self.add_to_cart_features(),
-            category=self.category_view_features(), coupon=self.coupon_features(),
-            urban=self.urban_features(), search=self.search_features(),
-            first_party=self.first_party_features(), tier=self.price_tier_features(),
-            fast=self.fast_delivery_features(), review=self.review_features())
+            screens=scan_dates(screens.screen_view_features(around, scan_dates(t.web_pages, "date_key", start, end), cfg), "date", start, end),
+            cart=features.add_to_cart_features(app, web, cfg), category=features.category_view_features(views, cfg),
+            coupon=features.coupon_features(app, t.coupons, t.coupon_rules, cfg), urban=features.urban_features(app, web, cfg),
+            search=features.search_features(app, web, cfg), first_party=features.first_party_features(views, t.products, cfg),
+            tier=features.price_tier_features(views, cfg), fast=features.fast_delivery_features(app, web, cfg),
+            review=features.review_features(views, t.products, t.product_reviews))
+
+    def build_daily_features(self, start: _dt.date | None = None, end: _dt.date | None = None) -> None:
+        """Build the feature table's dates from ``start`` to ``end`` (both inclusive) anew; other dates stay as they are."""
+        with _LOCK:
+            rows = cohort.daily_features(self._features_of(start, end), self.cfg)
+            write_day(rows.hint("rebalance", "date"), self.path("daily_features"), "date")
+            mine = [built for built in _DATED.get(self._key[:2], []) if built[2] == self.cfg]
+            _DATED[self._key[:2]] = [*mine, (start or _dt.date.min, end or _dt.date.max, self.cfg)]
+
+    def daily_features(self) -> DataFrame:
+        """The whole dated feature table as it is now. Read it again after building dates."""
+        table = self.spark.read.parquet(self.path("daily_features"))
+        return table.select(F.col("date").cast("date").alias("date"), "device_id", *cohort.daily_columns(self.cfg))
+
+    def features_from(self, start: _dt.date, end: _dt.date) -> DataFrame:
+        """Features of the days from ``start`` to ``end``, built first unless this application has built them."""
+        with _LOCK:
+            if not any(first <= start and end <= last and cfg == self.cfg for first, last, cfg in _DATED.get(self._key[:2], [])):
+                self.build_daily_features(start, end)
+        return scan_dates(self.daily_features(), "date", start, end)
 
     # ------------------------------------------------------------ identity
     def app_identity(self) -> DataFrame:
@@ -127,6 +164,9 @@ class ShopPipeline:
         return self.table("user_platforms", lambda: identity.user_platforms(
             self.platform_journey(), self.app_identity(), self.web_identity()))
 
+    def person_devices(self) -> DataFrame:
+        return self.table("person_devices", lambda: identity.person_devices(self.app_identity(), self.web_identity()))
+
     # ------------------------------------------------------------ purchases and labels
     def current_order_lines(self) -> DataFrame:
         t = self.tables
@@ -155,7 +195,7 @@ class ShopPipeline:
         name = "training_set" if (start, end) == (self.cfg.cohort_start, self.cfg.cohort_end) \
             else f"training_set_{start:%Y%m%d}_{end:%Y%m%d}"
         return self.table(name, lambda: cohort.training_set(
-            self.device_labels(), self.feature_tables(), self.cfg, start, end))
+            self.device_labels(), self.features_from(start, end - _dt.timedelta(days=1)), self.cfg, start, end))
 
     def training_csv(self) -> str:
         """Export the training table as headered CSV for modelling; returns its path."""
@@ -167,7 +207,9 @@ class ShopPipeline:
                 built["training_set_csv"] = target
             return built["training_set_csv"]
 
-    def scoring_set(self, run_date: _dt.date | None = None) -> DataFrame:
-        run_date = run_date or self.cfg.scoring_date
-        return self.table(f"scoring_set_{run_date:%Y%m%d}", lambda: cohort.scoring_set(
-            self.device_labels(), self.feature_tables(), self.tables.app_events, run_date, self.cfg))
+    def scoring_set(self, run_date: _dt.date | None = None, until: _dt.date | None = None) -> DataFrame:
+        """Scoring input of ``run_date``, or of every day from it to ``until``."""
+        start = run_date or self.cfg.scoring_date
+        end = until or start
+        return self.table(f"scoring_set_{start:%Y%m%d}_{end:%Y%m%d}", lambda: cohort.scoring_set(
+            self.device_labels(), self.features_from(start, end), self.tables.app_events, start, end, self.cfg))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG
@@ -94,6 +94,34 @@ def customer_value_ranking(summary: DataFrame) -> DataFrame:
         "total", "buyer_count", F.col("ranking").cast("int").alias("ranking"))
 
 
+def rfm_segments(summary: DataFrame, as_of: _dt.date = DEFAULT_CONFIG.order_cutoff) -> DataFrame:
+    """Known buyers scored from 1 to 5 by recency, frequency and spend; equal values share a score.
+
+    A score is five times the share of buyers whose value is no better,
+    rounded up. Buyers are counted per different value, a running count gives
+    each value's score, and the lowest value of each score (at most five per
+    measure) then scores all buyers without a join.
+    """
+    known = summary.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.datediff(F.lit(as_of), "last_buy_date").alias("recency"), F.col("order_count").alias("frequency"), "monetary")
+    amount = "decimal(30,2)"
+    # Larger is better in every measure; no amount at all is worse than any.
+    measures = {"recency": -F.col("recency").cast(amount), "frequency": F.col("frequency").cast(amount),
+                "monetary": F.coalesce(F.col("monetary").cast(amount), F.lit("-9" + "0" * 27).cast(amount))}
+    values = (known.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in measures.items()])).alias("m"))
+              .groupBy("m.measure", "m.value").agg(F.count("*").alias("buyers")))
+    counted = running_totals(values, [F.col("value").asc()], {"upto": F.col("buyers")}, ["measure"])
+    n = known.count()
+    score = F.call_function("div", 5 * F.col("upto") + (n - 1), F.lit(max(n, 1)).cast("long")).cast("int")
+    lowest = counted.groupBy("measure", score.alias("score")).agg(F.min("value").alias("value")).collect()
+
+    def scored(measure: str) -> Column:
+        steps = [F.when(measures[measure] >= F.lit(r["value"]).cast(amount), F.lit(r["score"])) for r in lowest if r["measure"] == measure]
+        return F.greatest(*steps, F.lit(None).cast("int"), F.lit(None).cast("int")).alias(f"{measure}_score")
+
+    return known.select("*", *map(scored, measures)).withColumn("segment", F.concat(*[F.col(f"{m}_score").cast("string") for m in measures]))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the function of the same name returns.
 
@@ -147,3 +175,18 @@ SELECT customer_id, monetary, order_count AS frequency,
        CAST(row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id) AS INTEGER) AS ranking
 FROM s
 """
+
+RFM_SEGMENTS_SQL = f"""
+WITH k AS (SELECT customer_id, CAST(DATE '{DEFAULT_CONFIG.order_cutoff.isoformat()}' - last_buy_date AS INTEGER) AS recency,
+                  order_count AS frequency, monetary FROM ({PURCHASE_SUMMARY_SQL}) WHERE customer_id IS NOT NULL),
+n AS (SELECT count(*) AS n FROM k),
+s AS (
+  SELECT k.*, CAST((5 * count(*) OVER (ORDER BY recency DESC) + n - 1) // n AS INTEGER) AS recency_score,
+         CAST((5 * count(*) OVER (ORDER BY frequency) + n - 1) // n AS INTEGER) AS frequency_score,
+         CAST((5 * count(*) OVER (ORDER BY monetary NULLS FIRST) + n - 1) // n AS INTEGER) AS monetary_score
+  FROM k, n
+)
+SELECT customer_id, recency, frequency, monetary, recency_score, frequency_score, monetary_score,
+       concat(recency_score, frequency_score, monetary_score) AS segment
+FROM s
+"""

@@ -50,6 +50,14 @@ def publish(spark: SparkSession, version: str) -> None:
     marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; fails if it exists, so of two writers only one succeeds."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest published version below ``path``, or None."""
     found = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*/_PUBLISHED")

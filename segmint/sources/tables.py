@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def scan_dates(df: DataFrame, column: str, start: _dt.date | None = None,
-               end: _dt.date | None = None) -> DataFrame:
-    """Keep rows whose date column lies in [start, end] (inclusive).
+def scan_dates(df: DataFrame, column: str, start: _dt.date | str | None = None,
+               end: _dt.date | str | None = None) -> DataFrame:
+    """Keep rows whose date column lies in [start, end] (inclusive); bounds are text where the column is.
 
     On a date-partitioned table this prunes partitions; on plain Parquet
     the bounds become pushed filters.

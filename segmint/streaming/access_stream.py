@@ -4,10 +4,11 @@ Both logs are read as file streams with declared schemas, reduced to
 (device, account, instant) rows, unioned and aggregated per device in
 update mode: the state store keeps one row per device and no row is ever
 dropped for lateness (there is no watermark; a late row still widens its
-device). Each micro-batch of updated devices is merged into a versioned
-snapshot table by ``foreachBatch``; the merge is min / max, so a replayed
-batch after a restart changes nothing, and the checkpoint makes the file
-sources resume where they stopped.
+device). Each micro-batch of updated devices becomes a layer of the state
+table by ``foreachBatch``, so a batch writes no more than it changed.
+Layers are folded with min / max, so a replayed batch after a restart
+changes nothing, and the checkpoint makes the file sources resume where
+they stopped.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
-from segmint.plans.access_state import STATE_SCHEMA, merge_states
+from segmint.plans.access_state import AccessStateTable
 from segmint.plans.labels import access_rows
 from segmint.sources.schemas import APP_EVENTS, WEB_SESSIONS
-from segmint.sources.sinks import is_folder, latest_version, new_version, publish
+from segmint.sources.sinks import is_folder
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -56,18 +57,15 @@ def run_access_stream(spark: SparkSession, app_path: str, web_path: str, root: s
                       max_files_per_trigger: int | None = None):
     """Start (and, with ``available_now``, finish) the stream into the state table at ``root``.
 
-    Every attempt at a micro-batch writes a snapshot folder of its own below
-    ``root/snapshots`` and publishes it when complete, so a batch replayed
-    after a stop never reads what it writes. The checkpoint lives at ``root/_checkpoint``.
+    A batch replayed after a stop adds its devices a second time, which
+    changes nothing. The checkpoint lives at ``root/_checkpoint``.
     """
     agg = access_stream(spark, app_path, web_path, cfg, max_files_per_trigger)
     state_root = root.rstrip("/")
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        target = new_version(f"{state_root}/snapshots")
-        merge_states(read_state(session, state_root), _to_state(batch, cfg)).write.parquet(target)
-        publish(session, target)
+        changed = _to_state(batch, cfg).withColumn("first_day", F.lit(None).cast("date"))
+        AccessStateTable(batch.sparkSession, state_root).commit(changed)
 
     writer = (agg.writeStream.outputMode("update")
                  .option("checkpointLocation", f"{state_root}/_checkpoint")
@@ -80,8 +78,5 @@ def run_access_stream(spark: SparkSession, app_path: str, web_path: str, root: s
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot; no rows before the first."""
-    latest = latest_version(spark, f"{root.rstrip('/')}/snapshots")
-    if latest is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(latest)
+    """The state after the last complete batch; no rows before the first."""
+    return AccessStateTable(spark, root).current()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmint.plans import features, identity, labels, purchases, screens
-from segmint.plans.cohort import FeatureTables, training_set
+from segmint.plans.cohort import FeatureTables, daily_features, training_set
 from tests.builders import BASE, US, app_event, hit, param, product, session, write_folder
 from segmint.sources.tables import ShopTables
 
@@ -201,5 +201,5 @@ def test_cohort_rules(spark):
                       tier=spark.createDataFrame([], f"date date, device_id string, {tier}"),
                       coupon=spark.createDataFrame([], f"date date, device_id string, {cou}"),
                       **{k: spark.createDataFrame([], v) for k, v in empty.items()})
-    out = {r.device_id: r.retained for r in training_set(lab, f).collect()}
+    out = {r.device_id: r.retained for r in training_set(lab, daily_features(f)).collect()}
     assert out == {"G6": 0, "G7": 1}

@@ -44,3 +44,19 @@ def test_daily_scoring_replaces_only_its_day(spark, folder):
     expected = sorted(((r.device_id, r.push_id) for r in ShopPipeline(spark, folder).scoring_set(day).collect()), key=str)
     assert keys == expected
     assert again.where((F.col("prediction") == 1) != (F.col("probability") > 0.5)).count() == 0
+
+
+def test_monitoring_scores_each_day_like_a_run_for_that_day(spark, folder):
+    jobs.run_daily_scoring(spark, folder)
+    days = {r.run_date: r for r in jobs.run_prediction_monitoring(spark, folder).collect()}
+    assert all((r.retained is None) == (r.run_date > dt.date(2026, 4, 23)) and r.predicted <= r.devices for r in days.values())
+    scored = lambda df, day: sorted(tuple(r)[:1] + tuple(r)[3:] for r in df.where(F.col("run_date") == F.lit(day)).collect())
+    for day in (dt.date(2026, 4, 2), dt.date(2026, 4, 30)):
+        together = scored(jobs.score_days(spark, folder, dt.date(2026, 4, 1), dt.date(2026, 4, 30)), day)
+        assert together == scored(jobs.score_day(spark, folder, day), day)
+        assert days[day].devices == len({r[0] for r in together}) if together else day not in days
+
+
+def test_monitoring_without_a_saved_model_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.run_prediction_monitoring(spark, str(tmp_path))
