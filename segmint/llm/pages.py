@@ -10,7 +10,9 @@ covers hosts with few pages. If an ``article`` or ``main`` remains, the text is
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from segmint.llm.common import stage
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>?|[^<]+|<", re.S | re.I)
+                   r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*>?|[^<]+|<", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|style)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose text is a block of its own.
@@ -50,7 +52,7 @@ class Element:
     first: int
     outside: bool
     marks: list[str] = field(default_factory=list)
-    within: list[Element] = field(default_factory=list)
+    parent: Element | None = None
     parts: list[bytes] = field(default_factory=list)
     last: int = 0
     digest: int = 0
@@ -61,10 +63,12 @@ def parse(html: str | None) -> tuple[list[tuple[int, str]], list[Element]]:
     pieces: list[tuple[int, str]] = []
     done: list[Element] = []
     open_: list[Element] = []
+    tags: Counter[str] = Counter()
     block = 0
 
     def close() -> None:
         e = open_.pop()
+        tags[e.tag] -= 1
         e.last = len(pieces)
         e.digest = xxhash.xxh64_intdigest(b"\x00".join([e.tag.encode(), *e.parts])) - (1 << 63)
         done.append(e)
@@ -83,14 +87,14 @@ def parse(html: str | None) -> tuple[list[tuple[int, str]], list[Element]]:
         tag = tag.lower()
         block += tag in BLOCKS
         if ending:
-            if any(e.tag == tag for e in open_):
+            if tags[tag]:
                 while open_[-1].tag != tag:
                     close()
                 close()
         elif tag == "br":
             pieces.append((block, " "))
         elif tag not in VOID:
-            if tag in BLOCKS and any(e.tag == "p" for e in open_):
+            if tag in BLOCKS and tags["p"]:
                 while open_[-1].tag != "p":
                     close()
                 close()
@@ -98,16 +102,35 @@ def parse(html: str | None) -> tuple[list[tuple[int, str]], list[Element]]:
                 close()
             found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)}
             names = " ".join(found.get(k, "") for k in ("class", "id", "role")).split() if tag not in {"html", "body", "main", "article"} else []
-            inside = any(e.tag in {"article", "main"} for e in open_)
+            inside = tags["article"] or tags["main"]
             hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower()
             open_.append(Element(tag, len(pieces), hidden or tag in OUTSIDE or (tag == "header" and not inside), [n for n in names if MARKS.fullmatch(n)],
-                                 open_.copy() if tag in {"article", "main"} else []))
+                                 open_[-1] if open_ else None))
+            tags[tag] += 1
     while open_:
         close()
     _leave_out_marked(pieces, done)
     return pieces, done
 
 
+def _within(elements: list[Element], test: Callable[[Element], object]) -> set[Element]:
+    """Elements that lie in one that passes the test. ``elements`` has every element after those in it."""
+    found: set[Element] = set()
+    for e in reversed(elements):
+        if e.parent and (e.parent in found or test(e.parent)):
+            found.add(e)
+    return found
+
+
+def _covered(size: int, elements: Iterable[Element]) -> list[bool]:
+    """Which pieces lie in any of the elements."""
+    depth = [0] * (size + 1)
+    for e in elements:
+        depth[e.first] += 1
+        depth[e.last] -= 1
+    return [d > 0 for d in accumulate(depth[:size])]
+
+
 def _leave_out_marked(pieces: list[tuple[int, str]], elements: list[Element]) -> None:
     """Put marked elements outside the article, but none that holds the page's ``main`` or its article.
 
@@ -116,18 +139,26 @@ def _leave_out_marked(pieces: list[tuple[int, str]], elements: list[Element]) ->
     marked = [e for e in elements if e.marks]
     if not marked:
         return
-    own = [e for e in elements if e.tag in {"article", "main"} and e.last > e.first and not e.outside and not any(a.outside for a in e.within)]
-    mains = [e for e in own if e.tag == "main"]
-    articles = [e for e in own if e.tag == "article" and (not mains or any(a in mains for a in e.within)) and not any(OF_OTHERS.search(n) for a in e.within for n in a.marks)]
-    holders = {a for e in mains for a in e.within}
-    if articles and all(any(a.marks and a not in holders for a in e.within) for e in articles):
+    hidden = _within(elements, lambda a: a.outside)
+    own = [e for e in elements if e.tag in {"article", "main"} and e.last > e.first and not e.outside and e not in hidden]
+    mains = {e for e in own if e.tag == "main"}
+    in_main, of_others = _within(elements, mains.__contains__), _within(elements, lambda a: any(OF_OTHERS.search(n) for n in a.marks))
+    articles = [e for e in own if e.tag == "article" and (not mains or e in in_main) and e not in of_others]
+    holders: set[Element] = set()
+
+    def hold(inner: Iterable[Element]) -> None:
+        for e in inner:
+            while (e := e.parent) and e not in holders:
+                holders.add(e)
+
+    hold(mains)
+    in_marked = _within(elements, lambda a: a.marks and a not in holders)
+    if articles and all(e in in_marked for e in articles):
         size = [len(text.strip()) for _, text in pieces]
-        rest = size.copy()
-        for e in elements:
-            if e.outside or (e.marks and e not in holders):
-                rest[e.first:e.last] = [0] * (e.last - e.first)
-        if sum(sum(size[e.first:e.last]) for e in articles) > sum(rest):
-            holders |= {a for e in articles for a in e.within}
+        upto = list(accumulate(size, initial=0))
+        gone = _covered(len(pieces), (e for e in elements if e.outside or (e.marks and e not in holders)))
+        if sum(upto[e.last] - upto[e.first] for e in articles) > sum(n for n, g in zip(size, gone, strict=True) if not g):
+            hold(articles)
     for e in marked:
         e.outside |= e not in holders
 
@@ -135,13 +166,9 @@ def _leave_out_marked(pieces: list[tuple[int, str]], elements: list[Element]) ->
 def main_text(html: str | None, templates: set[int]) -> str:
     """Article text without the subtrees in ``templates``: a line for each block, white space in it as one space."""
     pieces, elements = parse(html)
-    keep = [True] * len(pieces)
-    inside = [False] * len(pieces)
-    for e in elements:
-        if e.outside or (e.digest in templates and e.tag in CONTAINERS):
-            keep[e.first:e.last] = [False] * (e.last - e.first)
-        elif e.tag in {"article", "main"}:
-            inside[e.first:e.last] = [True] * (e.last - e.first)
+    left_out = {e for e in elements if e.outside or (e.digest in templates and e.tag in CONTAINERS)}
+    keep = [not out for out in _covered(len(pieces), left_out)]
+    inside = _covered(len(pieces), (e for e in elements if e.tag in {"article", "main"} and e not in left_out))
     if any(k and i for k, i in zip(keep, inside, strict=True)):
         keep = [k and i for k, i in zip(keep, inside, strict=True)]
     blocks: dict[int, list[str]] = {}
@@ -169,8 +196,9 @@ def evidence(html: str | None) -> tuple[int, set[tuple[int, int]]]:
     page = _hash("".join(t for _, t in pieces))
     containers = [e for e in elements if e.tag in CONTAINERS and e.last > e.first]
     articles: list[Element] = []
+    hidden = _within(elements, lambda a: a.outside)
     for e in reversed(elements):
-        if e.tag in {"article", "main"} and e.last > e.first and not any(a.outside for a in (e, *e.within)) and (not articles or e.last <= articles[-1].first):
+        if e.tag in {"article", "main"} and e.last > e.first and not e.outside and e not in hidden and (not articles or e.last <= articles[-1].first):
             articles.append(e)
     body = [0] * len(pieces)
     for e in articles or [e for e in elements if e.tag == "p" and not e.outside]:
@@ -178,8 +206,14 @@ def evidence(html: str | None) -> tuple[int, set[tuple[int, int]]]:
     upto = list(accumulate(body, initial=0))
     containers = [e for e in containers if 2 * (upto[e.last] - upto[e.first]) <= upto[-1]]
     seen_in = dict.fromkeys(containers, page)
-    for first, last in [(a.first, a.last) for a in articles] or [(0, len(pieces))]:
-        inner = [e for e in containers if first <= e.first and e.last <= last and (articles or upto[e.last] > upto[e.first])]
+    places = sorted((a.first, a.last) for a in articles) or [(0, len(pieces))]
+    held: dict[tuple[int, int], list[Element]] = {}
+    for e in containers:
+        place = places[max(bisect_right(places, (e.first, len(pieces))) - 1, 0)]
+        if place[0] <= e.first and e.last <= place[1] and (articles or upto[e.last] > upto[e.first]):
+            held.setdefault(place, []).append(e)
+    for first, last in places:
+        inner = held.get((first, last))
         if inner:
             blocks: dict[int, list[str]] = {}
             for block, text in pieces[first:last]:

@@ -10,10 +10,12 @@ above a threshold are generalised or removed wherever they occur.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmint.llm.common import stage
+from segmint.llm.common import once, stage
 
 #: Patterns by kind. Runs are matched from their first character on and without backtracking, so long ones cost one pass.
 PATTERNS = {
@@ -27,6 +29,10 @@ LETTER = r"[\p{L}\p{M}\p{N}]"
 WORD = f"(?<!{LETTER}){LETTER}{{2,}}+"
 #: Characters before and after an entity in which terms count as its context.
 CONTEXT = 60
+#: Matches or spans that are worked through in one go.
+BLOCK = 256
+#: Stands for letters and digits of entities when terms are looked for.
+COVER = "\ua015"
 #: Kind of the spans that the disclosure measure adds.
 TERM = "term"
 
@@ -51,8 +57,26 @@ CHECKS = {
 }
 
 
-def located(text: Column, pattern: str | Column) -> Column:
-    """All matches of a pattern, left to right, as ``start, end, value`` in code points, end exclusive."""
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK``.
+
+    Work that walks through an array and appends to another copies it at each
+    step. Doing so within blocks keeps texts with very many matches fast.
+    """
+    starts = lambda n: F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.lit(BLOCK)), lambda i: i <= n)
+    return once(items, lambda a: F.transform(starts(F.size(a)), lambda i: F.slice(a, i, BLOCK)))
+
+
+def _before(sizes: Column) -> Column:
+    """The sum of all sizes before each one, and at the end of all."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda a, n: F.array_append(a, F.element_at(a, -1) + n))
+
+
+def located(text: Column, pattern: str | Column, short: bool = False) -> Column:
+    """All matches of a pattern, left to right, as ``start, end, value`` in code points, end exclusive.
+
+    Texts known to be ``short`` are worked through in one go.
+    """
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
     none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
@@ -62,7 +86,15 @@ def located(text: Column, pattern: str | Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(p["value"].isNull(), a["found"]).otherwise(F.concat(a["found"], F.array(span))).alias("found"))
 
-    return F.aggregate(parts, none, step)["found"]
+    if short:
+        return F.aggregate(parts, none, step)["found"]
+
+    def placed(blocks: Column, starts: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda b, i: F.transform(b["found"], lambda s: F.struct(
+            (s["start"] + F.get(starts, i)).alias("start"), (s["end"] + F.get(starts, i)).alias("end"), s["value"].alias("value")))))
+
+    blocks = once(parts, lambda p: F.transform(_blocks(p), lambda b: F.aggregate(b, none, step)))
+    return once(blocks, lambda b: once(_before(F.transform(b, lambda x: x["at"])), lambda starts: placed(b, starts)))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -83,14 +115,17 @@ def _contexts(found: DataFrame) -> DataFrame:
 
     Words that reach beyond the context don't count, nor do single letters. A mention without terms has one row with nulls.
     """
-    mentions = found.select("_key", "text", F.explode("spans").alias("s")).select(
-        "_key", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), "s.start", "s.end",
-        F.greatest(F.col("s.start") - CONTEXT - 1, F.lit(0)).alias("_from"), "text")
-    sides = mentions.select("_key", "entity", F.xxhash64("text").alias("page"), "_from", F.col("end").alias("_to"),
-                            F.expr("substring(text, _from + 1, start - _from)").alias("left"), F.expr(f"substring(text, end + 1, {CONTEXT + 1})").alias("right"))
+    # A block's spans share the piece of text around them, so a long text isn't read again for each mention.
+    blocks = found.select("_key", "text", F.xxhash64("text").alias("page"), F.explode(_blocks(F.col("spans"))).alias("block")).select(
+        "_key", "page", "block", "text", F.greatest(F.col("block")[0]["start"] - CONTEXT - 1, F.lit(0)).alias("base"), F.array_max("block.end").alias("last"))
+    blocks = blocks.select("_key", "page", "block", "base", F.expr(f"substring(text, base + 1, last + {CONTEXT + 1} - base)").alias("around"))
+    mentions = blocks.select("_key", "page", "base", "around", F.explode("block").alias("s")).select(
+        "_key", "page", "base", "around", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), "s.start", "s.end", F.greatest(F.col("s.start") - CONTEXT - 1, F.lit(0)).alias("_from"))
+    sides = mentions.select("_key", "entity", "page", "_from", F.col("end").alias("_to"), F.expr("substring(around, _from - base + 1, start - _from)").alias("left"),
+                            F.expr(f"substring(around, end - base + 1, {CONTEXT + 1})").alias("right"))
     moved = lambda found, by: F.transform(found, lambda s: F.struct(F.lower(s["value"]).alias("term"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end")))
-    left = F.filter(located(F.col("left"), WORD), lambda s: (s["start"] > 0) | (F.length("left") <= CONTEXT))
-    right = F.filter(located(F.col("right"), WORD), lambda s: s["end"] <= CONTEXT)
+    left = F.filter(located(F.col("left"), WORD, short=True), lambda s: (s["start"] > 0) | (F.length("left") <= CONTEXT))
+    right = F.filter(located(F.col("right"), WORD, short=True), lambda s: s["end"] <= CONTEXT)
     terms = F.concat(moved(left, F.col("_from")), moved(right, F.col("_to")))
     return sides.select("_key", "entity", "page", F.xxhash64("left", "right").alias("place"), F.explode_outer(terms).alias("t")).select("_key", "entity", "page", "place", "t.*")
 
@@ -145,7 +180,9 @@ def find_personal_data(docs: DataFrame, min_contexts: int = 3, generalise_at: fl
     if telling.isEmpty():
         return rows.select("doc_id", "text", "spans", F.col("spans").alias("all_spans"))
     joined = rows.join(stage(_words_to_replace(rows, telling, remove_at), "telling-words"), "_key", "left")
-    words = F.filter(located(F.col("text"), F.col("pattern")), lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    # Entities are covered, so that no term is found in them.
+    covered = rewritten(F.col("text"), F.col("spans"), lambda s, done: F.regexp_replace(F.substring(s["value"], done + 1, F.length(s["value"])), LETTER, COVER))
+    words = located(covered, F.col("pattern"))
     added = F.transform(words, lambda t: F.struct(t["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), F.lit(TERM).alias("kind"), t["end"].alias("end"),
                                                   F.when(F.array_contains("removed", t["value"]), "").otherwise("<TERM>").alias("value")))
     return joined.select("doc_id", "text", "spans", F.when(F.col("pattern").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", added))).alias("all_spans"))
@@ -156,15 +193,32 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def rewritten(text: Column, spans: Column, instead: Callable[[Column, Column], Column]) -> Column:
+    """A text with each span replaced by ``instead(span, done)``; ``done`` is how much of it an earlier span covers."""
+    def within(block: Column, reached: Column, start: Column, end: Column) -> Column:
+        piece = F.substring(text, start + 1, end - start)
+
+        def walk(piece: Column) -> Column:
+            def step(a: Column, s: Column) -> Column:
+                gap = F.substring(piece, a["at"] - start + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
+                return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], gap, instead(s, F.greatest(a["at"] - s["start"], F.lit(0)))).alias("out"))
+
+            done = F.aggregate(block, F.struct(F.greatest(reached, start).alias("at"), F.lit("").alias("out")), step)
+            return once(done, lambda d: F.concat(d["out"], F.when(d["at"] < end, F.substring(piece, d["at"] - start + 1, end - d["at"])).otherwise("")))
+
+        return once(piece, walk)
+
+    def joined(blocks: Column) -> Column:
+        reach = F.aggregate(blocks, F.array(F.lit(0)), lambda a, b: F.array_append(a, F.greatest(F.element_at(a, -1), F.array_max(b["end"]))))
+        start = lambda i: F.when(i == 0, F.lit(0)).otherwise(F.coalesce(F.get(blocks, i)[0]["start"], F.length(text)))
+        return once(reach, lambda r: F.array_join(F.transform(blocks, lambda b, i: within(b, F.get(r, i), start(i), start(i + 1))), ""))
+
+    return F.when(F.size(spans) == 0, text).otherwise(once(_blocks(spans), joined))
+
+
 def sanitised(text: Column, spans: Column) -> Column:
     """A text with each entity replaced by its kind in angle brackets and each telling term by its general form."""
-    def step(a: Column, s: Column) -> Column:
-        gap = F.substring(text, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
-        instead = F.when(s["start"] < a["at"], "").when(s["kind"] == TERM, s["value"]).otherwise(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], gap, instead).alias("out"))
-
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step)
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return rewritten(text, spans, lambda s, done: F.when(done > 0, "").when(s["kind"] == TERM, s["value"]).otherwise(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
 
 
 def sanitise(docs: DataFrame, **settings) -> DataFrame:

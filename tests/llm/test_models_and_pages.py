@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -124,3 +125,18 @@ def test_shared_article_content_is_no_template(spark):
         assert found[20_000 + i] == f"{report}\nDay {i}"
     assert all(found[30_000 + i] == f"Story number {i} of this large site" + "\nYen\nEuro" * (i < 10) for i in range(1100))
     assert all(found[90_000 + i] == f"Own story number {i} of the site" for i in range(60))
+
+
+@pytest.mark.parametrize("part", ["<div>x ", "<a b\"c='d>x ", "<p it's>x ", "<article>x ", "<nav class=menu><main>x "])
+def test_long_malformed_pages_are_read_whole_in_linear_time(part):
+    began = time.monotonic()
+    page = part * (400_000 // len(part))
+    text = pages.main_text(page, set())
+    pages.evidence(page)
+    assert time.monotonic() - began < 30
+    assert "x" in text or "<nav" in part
+
+
+def test_a_stray_quote_ends_with_its_tag():
+    assert pages.main_text('<p>one</p><p title="a>two</p><p>three</p>', set()) == "one\ntwo\nthree"
+    assert pages.main_text('<p title="a > b">one</p>', set()) == "one"

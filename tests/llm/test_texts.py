@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from segmint.llm import decontaminate, mixing, pii
+from segmint.llm import decontaminate, language, mixing, pii
 
 #: Invented values; none belongs to anyone.
 PERSONAL = [
@@ -129,3 +131,24 @@ def test_mix_reaches_targets_and_repeats_at_most_three_times(spark):
     mixed = mixing.mixed_documents(docs, block_words=16)
     assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in found)
     assert mixing.words_taken(mixing.mix(docs.limit(0))).count() == 0
+
+
+def test_long_logs_keep_every_address_in_linear_time(spark):
+    # Made-up server log of 20,000 addresses; time limits are generous, work in the square of the matches takes minutes.
+    log = "\n".join(f"10.{i % 250}.{i // 250}.7 ok" for i in range(20_000))
+    began = time.monotonic()
+    row = pii.sanitise(spark.createDataFrame([(1, log)], "doc_id long, text string")).first()
+    assert row["text"] == "\n".join(["<IP> ok"] * 20_000) and time.monotonic() - began < 60
+
+
+def test_spans_are_placed_alike_in_blocks_and_in_one_go(spark):
+    text = "é 1.2.3.4 😀 " * 700 + "x"
+    df = spark.createDataFrame([(text,), ("",), ("1.2.3.4",)], "text string")
+    both = df.select(pii.located(F.col("text"), pii.PATTERNS["ip"]).alias("a"), pii.located(F.col("text"), pii.PATTERNS["ip"], short=True).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in both) and [len(r["a"]) for r in both] == [700, 0, 1]
+    assert all(text[s["start"]:s["end"]] == "1.2.3.4" for s in both[0]["a"])
+
+
+def test_numerals_are_no_letters():
+    model = language.LanguageModel.from_counts(pd.DataFrame({"lang": ["en"], "n": [0], "term": ["a"], "count": [1]}))
+    assert model.predict("½ ² 5² ①")[0] == "und" and model.predict("½ a")[0] == "en"
