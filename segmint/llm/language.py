@@ -8,7 +8,6 @@ letters.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,9 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters such as fractions and superscripts, which patterns take for parts of words.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 #: Name given to texts without any letter.
 UNDETERMINED = "und"
 #: Longest character sequence of the fallback, with the marks for a word's start and end.
@@ -31,6 +28,16 @@ LEAST_ROWS = 25
 REMEMBERED = 200_000
 
 
+def count_words(text: str) -> Counter[str]:
+    """Words of a text, lower-cased. Fractions, superscripts and other numerals, which the pattern takes for parts of words, divide them."""
+    words = Counter(WORD.findall(text.lower()))
+    for mixed in [w for w in words if not w.isalpha()]:
+        n = words.pop(mixed)
+        for word in "".join(c if c.isalpha() else " " for c in mixed).split():
+            words[word] += n
+    return words
+
+
 def grams(word: str, n: int) -> list[str]:
     """Character sequences of length ``n`` of a word with ``<`` and ``>`` around it."""
     marked = f"<{word}>" if n > 1 else word
@@ -79,7 +86,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score, and whether the text has letters but none that the model knows."""
-        words = Counter(WORD.findall((text or "").lower()))
+        words = count_words(text or "")
         if not words or not self.languages:
             return UNDETERMINED, 0.0, bool(words)
         known, rows, times = self.tables[0], [], []
@@ -100,7 +107,9 @@ class LanguageModel:
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            words = Counter(w for t in texts for w in WORD.findall(t.lower()))
+            words: Counter[str] = Counter()
+            for text in texts:
+                words.update(count_words(text))
             found: Counter = Counter({(0, w): c for w, c in words.items()})
             for w, c in words.items():
                 for n in range(1, LONGEST + 1):
