@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.operators.ordering import attach_scalars, running_totals
 from segmint.plans.preprocess import LABEL, ID, OUTLIER_FLAG, model_features
+from segmint.plans.tuning import tuning_losses
 
 FEATURES = "features"
 
@@ -186,34 +187,16 @@ def cross_validate(train: DataFrame, folds: DataFrame, rounds: int = 100, depth:
 
 
 def grid_search(train: DataFrame, folds: DataFrame, rounds: tuple[int, ...] = (100, 150),
-                depths: tuple[int, ...] = (3, 5, 7, 9), cfg: ShopConfig = DEFAULT_CONFIG,
-                parallelism: int | None = None) -> DataFrame:
+                depths: tuple[int, ...] = (3, 5, 7, 9), cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mean held-out log loss of every (rounds, depth) over the folds; smallest is chosen.
 
-    One fit per (depth, fold) with the largest round count: the losses at
-    fewer rounds are read from the same ensemble.
+    One fit per (depth, fold) with the largest round count, each in a task of
+    its own: the losses at fewer rounds come from the same trees.
     """
-    data = train.join(folds.select(ID, "fold"), ID).cache()
-    ks = [r[0] for r in data.select("fold").distinct().orderBy("fold").collect()]
-    top = max(rounds)
-
-    def job(depth, f):
-        def run():
-            m = fit_classifier(data.where(F.col("fold") != f), gbt(top, depth), cfg)
-            held = m.stages[0].transform(_labelled(data.where(F.col("fold") == f)))
-            curve = _log_loss_per_round(m.stages[-1], held)
-            return [(r, depth, curve[r - 1]) for r in rounds]
-        return run
-
-    results = fit_many([job(d, f) for d in depths for f in ks], parallelism)
-    data.unpersist()
-    acc: dict[tuple[int, int], list[float]] = {}
-    for res in results:
-        for r, d, loss in res:
-            acc.setdefault((r, d), []).append(loss)
-    means = {key: sum(v) / len(v) for key, v in acc.items()}
-    best = min(means, key=lambda key: (means[key], key[0], key[1]))
-    rows = [(r, d, means[(r, d)], (r, d) == best) for r in rounds for d in depths]
+    losses = tuning_losses(train.join(folds.select(ID, "fold"), ID), model_features(cfg), LABEL, rounds, depths)
+    means = {(r["rounds"], r["max_depth"]): r["mean"] for r in losses.groupBy("rounds", "max_depth").agg(F.avg("log_loss").alias("mean")).collect()}
+    best = min(means, key=lambda key: (means[key], key[0], key[1]), default=None)
+    rows = [(r, d, loss, (r, d) == best) for (r, d), loss in sorted(means.items())]
     return train.sparkSession.createDataFrame(rows, "rounds int, max_depth int, mean_log_loss double, chosen boolean")
 
 
