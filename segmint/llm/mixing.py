@@ -139,8 +139,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the columns of ``docs`` and ``mix_slot``, a row for each piece of a document that the mix takes.
 
     ``text`` holds the piece's words with their white space. Sorting by
-    ``mix_slot`` gives the order to train in.
+    ``mix_slot`` gives the order to train in. The slots of an earlier mix are replaced.
     """
+    docs = docs.drop("mix_slot")
     mixture = mix(docs, **settings)
     whole = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).dropDuplicates(["key"])
     rows = mixture.pieces.join(mixture.documents.select("row", "size"), "row").join(whole, "key")

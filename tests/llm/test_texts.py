@@ -152,3 +152,9 @@ def test_spans_are_placed_alike_in_blocks_and_in_one_go(spark):
 def test_numerals_are_no_letters():
     model = language.LanguageModel.from_counts(pd.DataFrame({"lang": ["en"], "n": [0], "term": ["a"], "count": [1]}))
     assert model.predict("½ ² 5² ①")[0] == "und" and model.predict("½ a")[0] == "en"
+
+
+def test_slots_of_an_earlier_mix_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", 7), (2, "d e", None, 8)], "doc_id long, text string, source string, mix_slot int")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "mix_slot"] and {r["doc_id"] for r in mixed.collect()} == {1, 2}
