@@ -50,6 +50,7 @@ class ShopConfig:
     # Web markers.
     web_search_category: str = "Search"
     web_search_action: str = "Engagement"
+    web_view_action: str = "Product Detail"
     web_cart_action: str = "Add To Cart - Primary"
     account_dimension: int = 1
     sku_dimension: int = 15

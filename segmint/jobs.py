@@ -20,13 +20,13 @@ from segmint.config import DEFAULT_CONFIG
 from segmint.operators import flatten
 from segmint.operators.ordering import attach_scalars
 from segmint.plans import (
-    access_state, audience, evaluate, features, identity, labels, models, preprocess, profile, purchases,
-    response, retention, screens,
+    access_state, attribution, audience, customers, drift, evaluate, features, funnel, identity, labels, models, preprocess, profile,
+    purchases, references, response, retention, screens,
 )
 from segmint.plans.cohort import feature_columns
 from segmint.plans.pipeline import ShopPipeline
 from segmint.sources.sinks import (
-    latest_version, new_version, publish, replace_table, write_day, write_id_log, write_json_lines,
+    cut_lineage, latest_version, new_version, publish, replace_table, write_day, write_id_log, write_json_lines,
 )
 from segmint.sources.tables import ShopTables, read_csv, read_id_log, read_table, scan_dates
 from segmint.streaming.access_stream import read_state, run_access_stream
@@ -291,6 +291,33 @@ def run_coupon_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.coupon_response(t.app_events, t.coupons, t.coupon_rules, t.customers, _p(spark, data_dir).current_order_lines())
 
 
+def run_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines credited to the device and platform their customer used last before."""
+    p, t = _p(spark, data_dir), _t(spark, data_dir)
+    return p.table("purchase_attribution", lambda: attribution.purchase_attribution(p.current_order_lines(), t.app_events, t.web_sessions, CFG))
+
+
+def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table that audiences are picked from."""
+    p = _p(spark, data_dir)
+    return p.table("customer_profile", lambda: customers.customer_profile(
+        p.tables.customers, p.purchase_summary(), run_rfm_segments(spark, data_dir), p.current_order_lines(), p.device_access_spans(), p.platform_journey()))
+
+
+def run_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per day and platform that searched, viewed, carted and bought."""
+    t = _t(spark, data_dir)
+    return funnel.conversion_funnel(t.app_events, t.web_sessions, CFG)
+
+
+def run_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the raw tables that the reference tables don't know; each is listed in the table ``unknown_values``."""
+    p = _p(spark, data_dir)
+    values = cut_lineage(references.referenced_values(p.tables, CFG))
+    p.table("unknown_values", lambda: values.where(~F.col("known")).drop("known"))
+    return references.unknown_references(values)
+
+
 def run_device_access_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _p(spark, data_dir).device_access_spans()
 
@@ -377,7 +404,9 @@ def _preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build():
         model, rows = preprocess.fit_preprocessing(p.training_set(), CFG)
-        model.write().save(new_version(p.path("models/preprocessing")))
+        version = new_version(p.path("models/preprocessing"))
+        model.write().save(f"{version}/model")
+        publish(spark, version)
         return rows
 
     return p.table("preprocessed", build)
@@ -591,7 +620,9 @@ def _train_and_score(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
 
 
 def run_train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_and_score(spark, data_dir, "decision_tree")
+    """Hold-out scores of a single tree, pruned where a split isn't worth its complexity."""
+    train, test = _split_rows(spark, data_dir)
+    return models.pruned_tree_scores(train, test, CFG)
 
 
 def run_train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -653,6 +684,17 @@ def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.report_by_class(scored.select("retained", F.col("_pred").alias("prediction")))
 
 
+def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of the month after the training month against those of the training cohort, through the saved preprocessing."""
+    p = _p(spark, data_dir)
+    version = latest_version(spark, p.path("models/preprocessing"))
+    if version is None:
+        raise FileNotFoundError("no preprocessing is saved; run the preprocessing of the training table first")
+    prep = PipelineModel.load(f"{version}/model")
+    later = p.training_set(CFG.cohort_end, CFG.last_log_date + _dt.timedelta(days=1))
+    return drift.feature_drift(prep.transform(p.training_set()), prep.transform(later), preprocess.model_features(CFG))
+
+
 def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the default, with-outliers and tuned boosted trees."""
     p = _p(spark, data_dir)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from segmint.operators import flatten
 from segmint.plans import (
-    audience, cohort, evaluate, features, identity, labels, preprocess, profile, purchases, response, retention, screens,
+    attribution, audience, cohort, customers, evaluate, features, funnel, identity, labels, preprocess, profile, purchases, references,
+    response, retention, screens,
 )
 
 _T = cohort.TRAINING_SET_SQL
@@ -50,6 +51,10 @@ ORACLE_SQL: dict[str, str] = {
     "device_access_upsert": labels.DEVICE_ACCESS_STATE_SQL,
     "device_access_stream": labels.DEVICE_ACCESS_STATE_SQL,
     "coupon_response": response.COUPON_RESPONSE_SQL,
+    "conversion_funnel": funnel.CONVERSION_FUNNEL_SQL,
+    "purchase_attribution": attribution.PURCHASE_ATTRIBUTION_SQL,
+    "customer_profile": customers.CUSTOMER_PROFILE_SQL,
+    "unknown_references": references.UNKNOWN_REFERENCES_SQL,
     "retention_cohorts": retention.RETENTION_COHORTS_SQL,
     "rfm_segments": purchases.RFM_SEGMENTS_SQL,
     "device_access_day": labels.DEVICE_ACCESS_DAY_SQL,

@@ -7,31 +7,35 @@ from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.functions.params import anonymous_to_null, custom_dimension
+from segmint.functions.platforms import web_platform
 from segmint.functions.time import hit_micros, local_wallclock, parse_yyyymmdd
 from segmint.operators.flatten import explode_hits
 from segmint.plans.purchases import PURCHASE_SUMMARY_SQL
 from segmint.sources.tables import scan_dates
 
 
-def access_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG) -> DataFrame:
+def access_rows(app: DataFrame, web: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG, platform: bool = False) -> DataFrame:
     """(source, device_id, account_id, micros, log_day) for every app event and every non-app web hit.
 
     ``cfg.access_since`` leaves out log days before it; both scans skip them.
+    With ``platform`` a last column tells 'app', 'mobile' or 'desktop'.
     """
     if cfg.access_since is not None:
         app = scan_dates(app, "event_date", cfg.access_since)
         web = web.where(F.col("date") >= F.lit(f"{cfg.access_since:%Y%m%d}"))
     a = app.select(F.lit("app").alias("source"), F.col("user_pseudo_id").alias("device_id"),
                    anonymous_to_null(F.col("user_id")).alias("account_id"),
-                   F.col("event_timestamp").alias("micros"), F.col("event_date").alias("log_day"))
+                   F.col("event_timestamp").alias("micros"), F.col("event_date").alias("log_day"),
+                   *([F.lit("app").alias("platform")] if platform else []))
     hits = explode_hits(web, {"time": "time", "dataSource": "dataSource", "customDimensions": "customDimensions"},
-                        ["fullVisitorId", "visitStartTime", "date"])
+                        ["fullVisitorId", "visitStartTime", "date", *(["device"] if platform else [])])
     w = (hits.where(F.col("h.dataSource").isNotNull() & (F.col("h.dataSource") != F.lit("app")))
              .select(F.lit("web").alias("source"), F.col("fullVisitorId").alias("device_id"),
                      anonymous_to_null(custom_dimension(F.col("h.customDimensions"), cfg.account_dimension))
                      .alias("account_id"),
                      hit_micros(F.col("visitStartTime"), F.col("h.time")).alias("micros"),
-                     parse_yyyymmdd(F.col("date")).alias("log_day")))
+                     parse_yyyymmdd(F.col("date")).alias("log_day"),
+                     *([web_platform(F.col("device")).alias("platform")] if platform else [])))
     return a.unionByName(w)
 
 
@@ -98,13 +102,15 @@ _OFFSET_US = DEFAULT_CONFIG.utc_offset_hours * 3_600_000_000
 
 ACCESS_ROWS_SQL = """
 SELECT user_pseudo_id AS device_id, CASE WHEN user_id <> '0' THEN user_id END AS account_id,
-       event_timestamp AS us
+       event_timestamp AS us, 'app' AS platform
 FROM app_events
 UNION ALL
-SELECT device_id, CASE WHEN acct <> '0' THEN acct END, us FROM (
+SELECT device_id, CASE WHEN acct <> '0' THEN acct END, us, platform FROM (
   SELECT s.fullVisitorId AS device_id,
          list_max(list_transform(list_filter(u.h.customDimensions, lambda d: d.index = 1), lambda d: d.value)) AS acct,
-         (s.visitStartTime * 1000 + u.h.time) * 1000 AS us
+         (s.visitStartTime * 1000 + u.h.time) * 1000 AS us,
+         CASE WHEN s.device.deviceCategory IN ('mobile', 'tablet') THEN 'mobile'
+              WHEN s.device.deviceCategory = 'desktop' THEN 'desktop' END AS platform
   FROM web_sessions s, unnest(s.hits) AS u(h)
   WHERE u.h.dataSource IS NOT NULL AND u.h.dataSource <> 'app')
 """

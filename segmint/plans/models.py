@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, ShopConfig
 from segmint.operators.ordering import attach_scalars, running_totals
 from segmint.plans.preprocess import LABEL, ID, OUTLIER_FLAG, model_features
+from segmint.plans.pruning import best_subtree, fitted_tree, score_with_tree
 from segmint.plans.tuning import tuning_losses
 
 FEATURES = "features"
@@ -146,7 +147,7 @@ def accuracy_of(scored: DataFrame) -> DataFrame:
 
 def learner(kind: str, seed: int = 42):
     if kind == "decision_tree":
-        return DecisionTreeClassifier(labelCol=LABEL, featuresCol=FEATURES, seed=seed, minInfoGain=0.001), False
+        return DecisionTreeClassifier(labelCol=LABEL, featuresCol=FEATURES, seed=seed, maxDepth=10, minInstancesPerNode=7), False
     if kind == "random_forest":
         return RandomForestClassifier(labelCol=LABEL, featuresCol=FEATURES, numTrees=500, seed=seed), False
     if kind == "svm":
@@ -156,6 +157,12 @@ def learner(kind: str, seed: int = 42):
     raise ValueError(kind)
 
 
+def pruned_tree_scores(train: DataFrame, test: DataFrame, cfg: ShopConfig = DEFAULT_CONFIG, complexity: float = 0.001) -> DataFrame:
+    """Test scores of a classification tree grown on the train rows and pruned at ``complexity``."""
+    grown = fit_classifier(train, learner("decision_tree")[0], cfg).stages[-1]
+    return score_with_tree(best_subtree(fitted_tree(grown), complexity), test, model_features(cfg), ID, LABEL)
+
+
 # ---------------------------------------------------------------- tuning and curves
 
 def _log_loss_per_round(model, rows: DataFrame) -> list[float]:
