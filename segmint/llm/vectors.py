@@ -5,11 +5,13 @@ cells. Every vector lies in the cell of its nearest two codewords. A search
 visits cells in order of distance, combining the two sorted codeword lists,
 until enough cells are seen to reach the target recall, and checks the
 vectors there exactly. Of equal vectors only one is indexed, with their number.
+The codebooks grow with the number of vectors, so that a cell keeps its size.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,14 @@ from segmint.llm.components import connected_components
 #: Vectors compared at a time, and the most of one cell that a task holds.
 BLOCK = 2048
 
+#: Vectors of one label that a cell should hold on average, and the fewest and most words of a codebook.
+PER_CELL, FEWEST_WORDS, MOST_WORDS = 32, 16, 1024
+
+
+def codewords_for(count: int) -> int:
+    """Words of each codebook for a largest label of ``count`` vectors: the grid has a cell for every ``PER_CELL``."""
+    return min(max(math.ceil(math.sqrt(count / PER_CELL)), FEWEST_WORDS), MOST_WORDS)
+
 
 def codebook(points: np.ndarray, size: int, rounds: int = 12, seed: int = 5) -> np.ndarray:
     """Centres of ``points`` by k-means; fewer if there are fewer different points."""
@@ -55,7 +65,7 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, visits: int) -> list[int]
     return found
 
 
-def visits_for(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], min_cosine: float, recall: float, most: int = 256, seed: int = 6) -> int:
+def visits_for(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], min_cosine: float, recall: float, most: int = 1024, seed: int = 6) -> int:
     """Cells to visit so that the given share of vectors at the smallest accepted cosine is found.
 
     Measured on partners made by turning each sample vector by exactly that angle in a random direction.
@@ -82,16 +92,17 @@ def _unit(batch: pd.Series) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1)[:, None]
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0.99, codewords: int = 16, sample_size: int = 2000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0.99, codewords: int | None = None, sample_size: int = 2000) -> DataFrame:
     """Links between vectors of equal label with a cosine of at least ``min_cosine``.
 
     ``vectors`` has ``vec_id, embedding, label``. Returns one row per row:
     ``vec_id, n_links`` (other rows linked directly) and ``component_id`` (the
     smallest id reachable, itself included). Vectors that are null, zero,
     or hold a null or non-finite component link with nothing, nor do rows
-    without a label or id; vectors of different lengths don't link. The codebooks
-    and the number of cells to visit come from at most ``sample_size``
-    vectors; all are indexed and searched.
+    without a label or id; vectors of different lengths don't link. Without
+    ``codewords`` their number follows the size of the largest label. The codebooks and the
+    number of cells to visit come from at most ``sample_size`` vectors, or 20 for
+    each codeword if that is more; all are indexed and searched.
     """
     spark = vectors.sparkSession
     size = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
@@ -113,12 +124,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall:
     return linked.unionByName(rows.where("content is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
 
 
-def _links(usable: DataFrame, dim: int, min_cosine: float, recall: float, codewords: int, sample_size: int) -> DataFrame:
+def _links(usable: DataFrame, dim: int, min_cosine: float, recall: float, codewords: int | None, sample_size: int) -> DataFrame:
     """For each vector and compared block: ``row, vec_id``, its ``n_links`` there and ``other``, the smallest id reached in the block.
 
     A vector with ``copies`` counts as that many links. So a group of n alike costs n rows for each block, not n squared.
+    A pair met from one end only counts at both; one met from either end counts once at each.
     """
-    sample = _unit(usable.orderBy(F.xxhash64("vec_id"), "row").limit(sample_size).select("embedding").toPandas()["embedding"])
+    codewords = codewords or codewords_for(usable.groupBy("label").count().agg(F.max("count")).first()[0])
+    sample = _unit(usable.orderBy(F.xxhash64("vec_id"), "row").limit(max(sample_size, 20 * codewords)).select("embedding").toPandas()["embedding"])
     half = max(dim // 2, 1)
     books = codebook(sample[:, :half], codewords), codebook(sample[:, half:], codewords)
     visits = visits_for(sample[:500], books, min_cosine, recall)
@@ -133,35 +146,43 @@ def _links(usable: DataFrame, dim: int, min_cosine: float, recall: float, codewo
             yield batch.assign(cells=cells, home=home)
 
     placed = stage(usable.drop("dim").mapInPandas(indexed, "row long, vec_id long, copies long, label int, embedding array<float>, cells array<long>, home long"), "cells")
-    cells = placed.select("label", "row", "vec_id", "copies", "embedding", F.explode("cells").alias("cell"))
+    cells = placed.select("label", "row", "vec_id", "copies", "embedding", "cells", "home", F.explode("cells").alias("cell"))
     # Both sides of a full cell are cut into parts of bounded size, and every part of one meets every part of the other.
     parts = lambda rows, name: rows.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    homes = placed.select("label", F.col("home").alias("cell"), "row", "vec_id", "copies", "embedding")
+    homes = placed.select("label", F.col("home").alias("cell"), "row", "vec_id", "copies", "embedding", "cells", "home")
     load = stage(parts(homes, "blocks").join(parts(cells, "searches"), ["label", "cell"]), "cell-sizes")
 
     def dealt(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
         return rows.join(load, ["label", "cell"]).select(
-            "label", "cell", "row", "vec_id", "copies", "embedding", F.pmod(F.xxhash64("row"), F.col(own_parts)).cast("int").alias(own),
+            "label", "cell", "row", "vec_id", "copies", "embedding", "cells", "home", F.pmod(F.xxhash64("row"), F.col(own_parts)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)).alias(other))
 
     stored, seeking = dealt(homes, "block", "blocks", "search", "searches"), dealt(cells, "search", "searches", "block", "blocks")
     stored = stored.toDF(*stored.columns)  # columns of its own, as both sides come from one table
 
     def compared(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({"row": [], "vec_id": [], "other": [], "n_links": []}, dtype="int64")
         if own.empty or other.empty:
-            return pd.DataFrame({"row": [], "vec_id": [], "other": [], "n_links": []}, dtype="int64")
+            return none
         close = _unit(own["embedding"]) @ _unit(other["embedding"]).T >= min_cosine
         close &= own["row"].to_numpy()[:, None] != other["row"].to_numpy()[None]
+        if not close.any():
+            return none
         own, other = own[close.any(axis=1)], other[close.any(axis=0)]
         close = close[close.any(axis=1)][:, close.any(axis=0)]
-        counts, mine, theirs, before = close @ other["copies"].to_numpy(), own["vec_id"].to_numpy(), other["vec_id"].to_numpy(), None
+        # The other end counts the pair here only if its own search doesn't come to this end's home.
+        unseen, homes, visited = close.copy(), own["home"].to_numpy()[:, None], np.array(other["cells"].tolist())
+        for cell in visited.T:
+            unseen &= homes != cell[None]
+        counts, back = close @ other["copies"].to_numpy(), own["copies"].to_numpy() @ unseen
+        mine, theirs, before = own["vec_id"].to_numpy(), other["vec_id"].to_numpy(), None
         label, far = mine, np.iinfo(np.int64).max
-        while len(own) and (before is None or (label != before).any()):
+        while before is None or (label != before).any():
             before = label
             theirs = np.minimum(theirs, np.where(close, label[:, None], far).min(axis=0))
             label = np.minimum(label, np.where(close, theirs[None], far).min(axis=1))
         return pd.concat([pd.DataFrame({"row": own["row"], "vec_id": mine, "other": label, "n_links": counts}),
-                          pd.DataFrame({"row": other["row"], "vec_id": other["vec_id"], "other": theirs, "n_links": 0})])
+                          pd.DataFrame({"row": other["row"], "vec_id": other["vec_id"], "other": theirs, "n_links": back})])
 
     keys = ("label", "cell", "block", "search")
     return seeking.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compared, "row long, vec_id long, other long, n_links long")

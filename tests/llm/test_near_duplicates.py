@@ -92,3 +92,27 @@ def test_vectors_link_like_brute_force(spark):
     assert found[None].n_links == 0
     assert found[906].component_id == found[905].component_id == lowest_reachable(found, linked)[905]
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_a_link_counts_at_both_ends_even_if_one_search_finds_it(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    first = unit(rng.normal(size=(400, 24)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1)[:, None] * first)
+    second = 0.981 * first + np.sqrt(1 - 0.981 ** 2) * aside
+    rows = [(2 * i + j, [float(x) for x in v], 1) for i, pair in enumerate(zip(first, second, strict=True)) for j, v in enumerate(pair)]
+    rows += [(1000 + i, rows[i][1], 1) for i in range(0, 100, 2)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    # A low target leaves many pairs to one search, and some to none.
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicate_vectors(df, recall=0.3).collect()}
+    for i in range(0, 800, 2):
+        linked = found[i + 1][0] > 0
+        copies = int(i < 100)
+        assert found[i] == (linked + copies, i) and found[i + 1] == ((1 + copies) * linked, i if linked else i + 1)
+    assert 400 > sum(found[i + 1][0] > 0 for i in range(0, 800, 2)) > 100
+
+
+def test_codebooks_grow_with_the_vectors():
+    words = [vectors.codewords_for(n) for n in (0, 5_000, 500_000, 5_000_000)]
+    assert words == [16, 16, 125, 396]
