@@ -20,8 +20,8 @@ from segmint.config import DEFAULT_CONFIG
 from segmint.operators import flatten
 from segmint.operators.ordering import attach_scalars
 from segmint.plans import (
-    access_state, attribution, audience, customers, drift, evaluate, features, funnel, identity, labels, models, preprocess, profile,
-    purchases, references, response, retention, screens,
+    access_state, attribution, audience, customers, drift, evaluate, features, funnel, identity, kernel, labels, models, preprocess,
+    profile, purchases, references, response, retention, screens,
 )
 from segmint.plans.cohort import feature_columns
 from segmint.plans.pipeline import ShopPipeline
@@ -633,6 +633,12 @@ def run_train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, "svm")
 
 
+def run_train_radial_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out margins of a support-vector classifier with a radial kernel."""
+    train, test = _split_rows(spark, data_dir)
+    return kernel.radial_svm_scores(models.in_fixed_order(train), test, preprocess.model_features(CFG), "device_id", "retained")
+
+
 def run_train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, "logistic")
 
