@@ -1,15 +1,19 @@
 """WARC archives as a Spark data source.
 
-Reading plans one partition per group of archive files. Records are gzip
-members: the headers are parsed first, and the payload of a record is only
-decoded if it passes the pushed-down conditions on its headers and the
-reader asks for payloads. Files are reached through Arrow's file systems, so
-local, HDFS, S3 and GCS addresses all work.
+Reading plans one partition per group of ``.warc`` and ``.warc.gz`` files, in
+subfolders too. Headers are parsed first, and a payload is only decoded if its
+record passes the pushed-down conditions on its headers and the reader asks
+for payloads or checks them. Archives written here name each record's
+compressed length, so the reader jumps over other payloads; in archives by
+others only those of plain files can be jumped over. Files are reached through
+Arrow's file systems, so local, HDFS, S3 and GCS addresses all work.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +31,10 @@ RECORD = ("record_id string, record_type string, target_uri string, date string,
 PUSHED = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
           "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
 READ_BYTES = 1 << 20
+PIECE_BYTES = 1 << 14
+BLANK_LINE = b"\r\n\r\n"
+#: Name and size of the extra gzip header field that holds a member's compressed and plain length.
+LENGTHS = b"wl\x08\0"
 #: Smaller payloads are never replaced by a reference to an equal one.
 MIN_REVISIT_BYTES = 1000
 
@@ -37,52 +45,129 @@ def _fields(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
-class _Members:
-    """The gzip members of an archive, one record each, read piece by piece."""
+def _spellings(digest) -> tuple[str, str]:
+    """A SHA-1 as archives write it: in hexadecimal or in base 32."""
+    return f"sha1:{digest.hexdigest()}", f"sha1:{base64.b32encode(digest.digest()).decode()}"
+
+
+def _member_lengths(head: bytes) -> tuple[int, int]:
+    """Compressed and plain length of a gzip member whose header names them (see ``_gzip_member``), else -1 twice."""
+    return struct.unpack("<II", head[16:24]) if len(head) == 24 and head[3] & 4 and head[12:16] == LENGTHS else (-1, -1)
 
-    def __init__(self, file):
-        self.file, self.ahead = file, b""
 
-    def next_record(self) -> bool:
-        """Go to the next record; false at the end of the file."""
-        self.ahead = self.ahead or self.file.read(READ_BYTES)
-        self.gzip, self.plain = zlib.decompressobj(31), b""
-        return bool(self.ahead)
+def _gzip_member(plain: bytes) -> bytes:
+    """``plain`` as a gzip member that names both its lengths in an extra header field, so that readers can pass over it."""
+    deflate = zlib.compressobj(6, zlib.DEFLATED, -15)
+    body = deflate.compress(plain) + deflate.flush()
+    size, end = 24 + len(body) + 8, struct.pack("<II", zlib.crc32(plain), len(plain) & 0xFFFFFFFF)
+    if max(size, len(plain)) >= 1 << 32:
+        return b"\x1f\x8b\x08\0\0\0\0\0\0\xff" + body + end
+    return b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0" + LENGTHS + struct.pack("<II", size, len(plain)) + body + end
+
+
+class _Records:
+    """The records of an archive one after the other, read piece by piece.
+
+    An archive is plain text or a row of gzip members with one or more
+    records each. ``left`` counts the bytes of the current record's content
+    that are still to come.
+    """
+
+    def __init__(self, file):
+        self.file, self.block, self.at = file, b"", 0
+        self.plain, self.left = bytearray(), 0
+        self.zipped, self.member = self._ahead(2) == b"\x1f\x8b", None
+        self.member_rest = self.member_plain = -1
+
+    def _ahead(self, n: int) -> bytes:
+        """The next ``n`` stored bytes, fewer at the end of the file. They aren't used up."""
+        if len(self.block) - self.at < n:
+            self.block, self.at = self.block[self.at:] + self.file.read(READ_BYTES), 0
+        return self.block[self.at:self.at + n]
+
+    def _pass_over(self, n: int) -> None:
+        """Go on by ``n`` stored bytes without reading them."""
+        beyond = n - (len(self.block) - self.at)
+        self.at = min(self.at + n, len(self.block))
+        if beyond > 0:
+            if self.file.tell() + beyond > self.file.size():
+                raise ValueError("archive ends inside a record")
+            self.file.seek(beyond, 1)
 
     def _more(self) -> bool:
-        if self.gzip.eof:
-            return False
-        self.ahead = self.ahead or self.file.read(READ_BYTES)
-        if not self.ahead:
+        """Decode another piece; false at the end of the file."""
+        piece = self._ahead(PIECE_BYTES)
+        if not self.zipped:
+            self.plain += piece
+            self.at += len(piece)
+            return bool(piece)
+        if self.member is None or self.member.eof:
+            if not piece:
+                return False
+            self.member = zlib.decompressobj(31)
+            self.member_rest, self.member_plain = _member_lengths(piece[:24])
+        elif not piece:
             raise ValueError("archive ends inside a record")
-        self.plain += self.gzip.decompress(self.ahead, READ_BYTES)
-        self.ahead = self.gzip.unused_data if self.gzip.eof else self.gzip.unconsumed_tail
+        decoded = self.member.decompress(piece)
+        used = len(piece) - len(self.member.unused_data)
+        self.plain += decoded
+        self.at += used
+        self.member_rest -= used
+        self.member_plain -= len(decoded)
         return True
 
-    def until_blank_line(self) -> bytes:
-        while (at := self.plain.find(b"\r\n\r\n")) < 0:
+    def _skip(self) -> None:
+        """Pass over the rest of the current record, undecoded if it is the last of a member with known length."""
+        if self.left and len(self.plain) + self.member_plain == self.left + len(BLANK_LINE):
+            self._pass_over(self.member_rest)
+            self.plain, self.left, self.member = bytearray(), 0, None
+        elif self.left > len(self.plain) and not self.zipped:
+            self._pass_over(self.left - len(self.plain))
+            self.plain, self.left = bytearray(), 0
+        for _ in self.content():
+            pass
+
+    def next_record(self) -> dict[str, str] | None:
+        """Headers of the next record, or None at the end of the file."""
+        self._skip()
+        while not self.plain or self.plain[0] in BLANK_LINE:
+            if self.plain:
+                del self.plain[0]
+            elif not self._more():
+                return None
+        searched = 0
+        while (end := self.plain.find(BLANK_LINE, max(searched - 3, 0))) < 0:
+            searched = len(self.plain)
             if not self._more():
-                raise ValueError("record without the end of its header")
-        block, self.plain = self.plain[:at], self.plain[at + 4:]
-        return block
-
-    def take(self, n: int, keep: bool) -> tuple[bytes, str]:
-        """The next ``n`` bytes if they are to be kept, and their SHA-1."""
-        kept, digest = [], hashlib.sha1()
-        while n:
+                raise ValueError("archive ends inside a header")
+        head = _fields(bytes(self.plain[:end]))
+        del self.plain[:end + 4]
+        self.left = int(head["content-length"])
+        return head
+
+    def http_fields(self) -> dict[str, str]:
+        """Fields of the HTTP header that the content starts with; content without a blank line has none."""
+        searched = 0
+        while (end := self.plain.find(BLANK_LINE, max(searched - 3, 0), self.left)) < 0:
+            searched = len(self.plain)
+            if searched >= self.left:
+                return {}
+            if not self._more():
+                raise ValueError("archive ends inside a record")
+        head = _fields(bytes(self.plain[:end]))
+        del self.plain[:end + 4]
+        self.left -= end + 4
+        return head
+
+    def content(self) -> Iterator[bytes]:
+        """The rest of the current record's content in pieces."""
+        while self.left:
             if not self.plain and not self._more():
-                raise ValueError("record shorter than its length")
-            part, self.plain = self.plain[:n], self.plain[n:]
-            n -= len(part)
-            digest.update(part)
-            if keep:
-                kept.append(part)
-        return b"".join(kept), digest.hexdigest()
-
-    def skip(self) -> None:
-        """Pass over the rest of the record."""
-        while self._more():
-            self.plain = b""
+                raise ValueError("archive ends inside a record")
+            part = bytes(self.plain[:self.left])
+            del self.plain[:len(part)]
+            self.left -= len(part)
+            yield part
 
 
 class Archive(InputPartition):
@@ -108,7 +193,8 @@ class ArchiveReader(DataSourceReader):
     def partitions(self) -> list[Archive]:
         system, root = pafs.FileSystem.from_uri(self.path)
         info = system.get_file_info(root)
-        files = [info] if info.is_file else sorted((f for f in system.get_file_info(pafs.FileSelector(root)) if f.base_name.endswith(".warc.gz")), key=lambda f: f.path)
+        below = [info] if info.is_file else system.get_file_info(pafs.FileSelector(root, recursive=True))
+        files = sorted((f for f in below if f.is_file and (f is info or f.base_name.endswith((".warc", ".warc.gz")))), key=lambda f: f.path)
         groups: list[list[str]] = []
         room = 0
         for f in files:
@@ -122,27 +208,29 @@ class ArchiveReader(DataSourceReader):
     def read(self, partition: Archive) -> Iterator[tuple]:
         system, _ = pafs.FileSystem.from_uri(self.path)
         for path in partition.paths:
-            with system.open_input_stream(path, compression=None) as file:
-                records = _Members(file)
-                while records.next_record():
-                    head = _fields(records.until_blank_line())
+            with system.open_input_file(path) as file:
+                records = _Records(file)
+                while (head := records.next_record()) is not None:
                     if all(head.get(k) == v for k, v in self.wanted.items()):
                         yield self._row(records, head)
-                    records.skip()
 
-    def _row(self, records: _Members, head: dict[str, str]) -> tuple:
-        size, payload = int(head["content-length"]), None
+    def _row(self, records: _Records, head: dict[str, str]) -> tuple:
+        payload, revisit = None, head.get("warc-type") == "revisit"
         if "http" in head.get("content-type", ""):
-            http = records.until_blank_line()
-            size, head = size - len(http) - 4, {**_fields(http), **{k: v for k, v in head.items() if k != "content-length"}}
-            head.setdefault("content-length", str(size))
-        digest = head.get("warc-payload-digest", "")
-        if head.get("warc-type") != "revisit" and (self.payload or self.verify):
-            payload, found = records.take(size, self.payload)
-            if self.verify and digest and digest.removeprefix("sha1:") != found:
+            http = records.http_fields()
+            head = {**http, **head, "content-length": http.get("content-length", "") if revisit else str(records.left)}
+        size, digest = head["content-length"], head.get("warc-payload-digest", "")
+        if not revisit and (self.payload or self.verify):
+            kept, found = [], hashlib.sha1()
+            for part in records.content():
+                found.update(part)
+                if self.payload:
+                    kept.append(part)
+            payload = b"".join(kept)
+            if self.verify and digest.startswith("sha1:") and digest not in _spellings(found):
                 raise ValueError(f"payload of {head.get('warc-record-id')} doesn't match its digest")
         return (head.get("warc-record-id"), head.get("warc-type"), head.get("warc-target-uri"), head.get("warc-date"), digest or None,
-                head.get("warc-refers-to"), int(head["content-length"]), head, payload if self.payload else None)
+                head.get("warc-refers-to"), int(size) if size.isdecimal() else None, head, payload if self.payload else None)
 
 
 class Written(WriterCommitMessage):
@@ -184,8 +272,7 @@ class ArchiveWriter(DataSourceWriter):
                   "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if row["record_type"] == "revisit" else None,
                   "Content-Type": "application/http; msgtype=response", "Content-Length": len(http) + len(payload)}
         head = "WARC/1.1\r\n" + "".join(f"{k}: {' '.join(str(v).split())}\r\n" for k, v in fields.items() if v is not None) + "\r\n"
-        gzip = zlib.compressobj(6, zlib.DEFLATED, 31)
-        return gzip.compress(head.encode() + http + payload + b"\r\n\r\n") + gzip.flush()
+        return _gzip_member(head.encode() + http + payload + BLANK_LINE)
 
     def commit(self, messages: list) -> None:
         system, root = pafs.FileSystem.from_uri(self.path)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
 import os
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,6 +90,59 @@ def test_archives_round_trip_and_pushed_conditions(spark, tmp_path):
     assert [r.record_id for r in revisits.collect()] == ["<urn:page:1>"]
 
 
+def test_payloads_of_unwanted_records_are_not_decoded(spark, tmp_path):
+    warc.register(spark)
+    path = str(tmp_path / "archives")
+    rows = [(1, "http://a", os.urandom(3_000_000)), (2, "http://b", b"wanted"), (3, "http://c", os.urandom(100_000)), (4, "http://d", b"")]
+    records = warc.with_revisits(spark.createDataFrame(rows, "page_id long, uri string, payload binary")).coalesce(1).sortWithinPartitions("target_uri")
+    records.write.format("warc").mode("append").save(path)
+    # Damage the first and third payload: whoever decodes them fails.
+    (archive,) = glob.glob(f"{path}/*.warc.gz")
+    with open(archive, "r+b") as file:
+        for at in (1_000_000, os.path.getsize(archive) - 50_000):
+            file.seek(at)
+            file.write(bytes(1000))
+    read = spark.read.format("warc")
+    assert [bytes(r.payload) for r in read.load(path).where("target_uri = 'http://b'").collect()] == [b"wanted"]
+    assert sorted(r.payload_bytes for r in read.option("payload", "false").load(path).collect()) == [0, 6, 100_000, 3_000_000]
+    with pytest.raises(Exception, match="invalid|incorrect"):
+        read.option("payload", "true").load(path).collect()
+
+
+def test_archives_by_others_are_read_whole(spark, tmp_path):
+    def record(name, content, kind="response", media="application/http"):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nContent-Type: {media}\r\nContent-Length: {len(content)}\r\n\r\n"
+        return head.encode() + content + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    long = os.urandom(2_000_000)
+    parts = [record("a", http + b"one"), record("b", b"software: x\r\n", "warcinfo", "application/warc-fields"), record("c", http + long),
+             record("d", b"no header at all"), record("e", http), record("f", b"")]
+    (tmp_path / "deep" / "er").mkdir(parents=True)
+    (tmp_path / "plain.warc").write_bytes(b"".join(parts))
+    (tmp_path / "deep" / "single.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    (tmp_path / "deep" / "er" / "together.warc.gz").write_bytes(gzip.compress(b"".join(parts[:4])) + gzip.compress(b"".join(parts[4:])))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    (tmp_path / "notes.txt").write_text("no archive")
+    warc.register(spark)
+    found = Counter((r.record_id, bytes(r.payload), r.payload_bytes) for r in spark.read.format("warc").load(str(tmp_path)).collect())
+    payloads = {"a": b"one", "b": b"software: x\r\n", "c": long, "d": b"no header at all", "e": b"", "f": b""}
+    assert found == {(k, v, len(v)): 3 for k, v in payloads.items()}
+    last = spark.read.format("warc").option("payload", "false").load(str(tmp_path)).where("record_id = 'e'")
+    assert [r.payload_bytes for r in last.collect()] == [0, 0, 0]
+    (tmp_path / "plain.warc").write_bytes(b"".join(parts)[:1_000_000])
+    with pytest.raises(Exception, match="archive ends inside a record"):
+        spark.read.format("warc").option("payload", "false").load(str(tmp_path / "plain.warc")).collect()
+
+
+def test_no_pages_make_no_records(spark, tmp_path):
+    warc.register(spark)
+    none = spark.createDataFrame([], "page_id long, uri string, url string, html string, payload binary")
+    warc.with_revisits(none).write.format("warc").mode("append").save(str(tmp_path / "archives"))
+    assert spark.read.format("warc").load(str(tmp_path / "archives")).count() == 0
+    assert pages.extract_text(none).count() == 0
+
+
 def test_page_text_without_site_templates(spark):
     box = "<div><ul><li>Join our <b>club</b></li></ul></div>"
     rows = [(i, f"https://site.example/{i}", f"<nav>Menu</nav><article><h1>Title {i}</h1>{box}<p>Body &amp; soul<br>of\n page {i}<p>Same line</article>"
