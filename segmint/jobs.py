@@ -21,12 +21,12 @@ from segmint.operators import flatten
 from segmint.operators.ordering import attach_scalars
 from segmint.plans import (
     access_state, attribution, audience, customers, drift, evaluate, features, funnel, identity, kernel, labels, models, preprocess,
-    profile, purchases, references, response, retention, screens,
+    profile, purchases, references, refresh, response, retention, screens,
 )
 from segmint.plans.cohort import feature_columns
 from segmint.plans.pipeline import ShopPipeline
 from segmint.sources.sinks import (
-    cut_lineage, latest_version, new_version, publish, replace_table, write_day, write_id_log, write_json_lines,
+    create_file, cut_lineage, latest_version, new_version, publish, replace_table, write_day, write_id_log, write_json_lines,
 )
 from segmint.sources.tables import ShopTables, read_csv, read_id_log, read_table, scan_dates
 from segmint.streaming.access_stream import read_state, run_access_stream
@@ -568,13 +568,47 @@ def run_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("device_id", "retained", F.col("score").alias("probability"), "prediction")
 
 
-def score_days(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date) -> DataFrame:
+def current_model(spark: SparkSession, data_dir: str) -> str:
+    """Version folder of the model that the last refresh kept; without a refresh, the newest trained one."""
+    record = latest_version(spark, _p(spark, data_dir).path("models/current"))
+    return spark.read.text(f"{record}/version.txt").first().value if record else saved_model(spark, data_dir)
+
+
+def run_model_refresh(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """Retrain on every device whose outcome is known and keep the better of the saved and the refreshed model.
+
+    The saved model must exist. Both are judged on the held-out devices, none
+    of which either was fitted on. The refreshed model becomes a version of
+    its own, and ``current_model`` names the one kept; no version is changed.
+    """
+    p = _p(spark, data_dir)
+    saved = saved_model(spark, data_dir)
+    known_until = CFG.last_log_date - _dt.timedelta(days=CFG.retention_days - 1)
+    split = models.split_random(p.training_set(CFG.cohort_start, known_until), 42, 0.2)
+    prep, rows = preprocess.fit_preprocessing(split.where("split = 'train'").drop("split"), CFG)
+    refreshed = new_version(p.path("models/refreshed"))
+    models.combine(prep, models.fit_classifier(rows, models.gbt(rounds, 9, 42), CFG)).write().save(f"{refreshed}/model")
+    publish(spark, refreshed)
+
+    test = split.where("split = 'test'").drop("split")
+    quality = [refresh.model_quality(models.score_with_saved(PipelineModel.load(f"{version}/model"), test)).first()
+               for version in (saved, refreshed)]
+    better = refresh.refreshed_is_better(quality[0].log_loss, quality[1].log_loss)
+    record = new_version(p.path("models/current"))
+    create_file(spark, f"{record}/version.txt", refreshed if better else saved)
+    publish(spark, record)
+    return spark.createDataFrame([("saved", *quality[0], not better), ("refreshed", *quality[1], better)],
+                                 "model string, test_rows bigint, accuracy double, log_loss double, kept boolean")
+
+
+def score_days(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date, version: str | None = None) -> DataFrame:
     """Score the new devices of each day from ``start`` to ``end`` in one pass with the saved model, which must exist.
 
-    Each day's predictions replace its own partition only. Returns those days' predictions.
+    ``version`` names another model, such as ``current_model``'s. Each day's
+    predictions replace its own partition only. Returns those days' predictions.
     """
     p = _p(spark, data_dir)
-    model = PipelineModel.load(f"{saved_model(spark, data_dir)}/model")
+    model = PipelineModel.load(f"{version or saved_model(spark, data_dir)}/model")
     scored = models.score_with_saved(model, p.scoring_set(start, end))
     out = scored.select("device_id", "push_id", F.col("first_device_date").alias("run_date"),
                         F.col("_p").alias("probability"), F.col("_pred").alias("prediction"),
