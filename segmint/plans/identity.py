@@ -15,11 +15,17 @@ from segmint.functions.platforms import web_platform
 from segmint.functions.time import parse_yyyymmdd
 from segmint.operators.components import smallest_connected
 from segmint.operators.flatten import hit_arrays
+from segmint.sources.sinks import cut_lineage
 
 
-def _keep_pairs(pairs: DataFrame, device: str, max_ids: int) -> DataFrame:
-    per_device = pairs.groupBy(device).agg(F.count(F.lit(1)).alias("pair_count"))
-    j = pairs.join(per_device, device, "inner")
+def _keep_pairs(pairs: DataFrame, max_ids: int) -> DataFrame:
+    """Pairs of devices with at most ``max_ids`` of them, with the device's ``pair_count`` and ``first_date``.
+
+    The pairs are written out first, so that the log behind them is read once.
+    """
+    pairs = cut_lineage(pairs)
+    per_device = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("pair_count"), F.min("_pair_first").alias("first_date"))
+    j = pairs.join(per_device, "device_id", "inner")
     return j.where((F.col("pair_count") <= max_ids)
                    & ((F.col("pair_count") == 1) | F.col("account_id").isNotNull()))
 
@@ -29,8 +35,7 @@ def app_identity(app: DataFrame, max_ids: int = 3) -> DataFrame:
     rows = app.select(F.lower(F.col("user_pseudo_id")).alias("device_id"),
                       anonymous_to_null(F.col("user_id")).alias("account_id"), "event_date")
     pairs = rows.groupBy("device_id", "account_id").agg(F.min("event_date").alias("_pair_first"))
-    first = pairs.groupBy("device_id").agg(F.min("_pair_first").alias("first_date"))
-    kept = _keep_pairs(pairs, "device_id", max_ids).join(first, "device_id", "inner")
+    kept = _keep_pairs(pairs, max_ids)
     return kept.select("device_id", "account_id",
                        F.lower(F.coalesce(F.col("account_id"), F.col("device_id"))).alias("user_key"),
                        "first_date", "pair_count")
@@ -48,9 +53,8 @@ def web_identity(web: DataFrame, max_ids: int = 3, cfg: ShopConfig = DEFAULT_CON
                         .alias("account_id"))
                 .where(F.col("category").isNotNull() & (F.col("category") != F.lit("app"))))
     pairs = rows.groupBy("device_id", "account_id").agg(
-        F.min(F.struct("date", "category")).alias("_first_hit"))
-    first = rows.groupBy("device_id").agg(F.min("date").alias("first_date"))
-    kept = _keep_pairs(pairs, "device_id", max_ids).join(first, "device_id", "inner")
+        F.min(F.struct("date", "category")).alias("_first_hit"), F.min("date").alias("_pair_first"))
+    kept = _keep_pairs(pairs, max_ids)
     return kept.select("device_id", "account_id",
                        F.lower(F.coalesce(F.col("account_id"), F.col("device_id"))).alias("user_key"),
                        F.col("_first_hit.category").alias("platform"), "first_date", "pair_count")

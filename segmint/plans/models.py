@@ -9,7 +9,6 @@ preprocessing stages followed by the vector assembler and the classifier.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -272,7 +271,3 @@ def report_by_class(scored: DataFrame, truth: str = LABEL, pred: str = "predicti
                                            c_.alias("f1"), s.cast("long").alias("support"),
                                            acc.alias("accuracy")) for k, a, b, c_, s in rows]))
     return c.select(stacked.alias("s")).select("s.*")
-
-
-def log_loss_is_finite(v: float) -> bool:
-    return v is not None and math.isfinite(v) and v > 0
