@@ -98,3 +98,7 @@ def test_grid_search_chooses_one(spark, rows):
     assert all(r.mean_log_loss > 0 and math.isfinite(r.mean_log_loss) for r in g)
     best = min(g, key=lambda r: (r.mean_log_loss, r.rounds, r.max_depth))
     assert best.chosen
+
+
+def test_training_uses_no_more_tasks_than_cores_or_memory_need():
+    assert [models.training_tasks(rows, 12) for rows in (0, 19_999, 100_000, 2_000_000, 60_000_000)] == [1, 1, 5, 12, 120]
